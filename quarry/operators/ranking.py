@@ -57,21 +57,22 @@ def _as_fraction(x: float) -> Fraction:
     return Fraction(str(x)).limit_denominator(10 ** 9)
 
 
-def stratified_quotas(df: DataFrame, by: list[str], fraction: float) -> DataFrame:
+def stratified_quotas(df: DataFrame, by: list[str], fraction: float, within: list[str] | None = None) -> DataFrame:
     """Per class: its row count and how many of its rows go to the held-out part.
 
     The held-out total is exactly ceil(fraction * N); each class gets the floor or the ceiling of
     fraction * n_c, the extra rows going to the classes with the largest remainders (ties: class
-    order). Integer arithmetic only, so no rounding error can move a row."""
+    order). Integer arithmetic only, so no rounding error can move a row. With ``within``, the
+    total is taken separately inside each group of those columns (a prefix of ``by``)."""
     frac = _as_fraction(fraction)
     num, den = frac.numerator, frac.denominator
     counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    whole = Window.partitionBy()
+    whole = Window.partitionBy(*(within or []))
     counts = (counts
-              .withColumn("_base", F.floor(F.col("_n") * num / den).cast("bigint"))
+              .withColumn("_base", F.expr(f"(_n * {num}) div {den}").cast("bigint"))
               .withColumn("_rem", F.pmod(F.col("_n") * num, F.lit(den)))
               .withColumn("_total", F.sum("_n").over(whole))
-              .withColumn("_target", F.floor((F.col("_total") * num + den - 1) / den).cast("bigint"))
+              .withColumn("_target", F.expr(f"(_total * {num} + {den - 1}) div {den}").cast("bigint"))
               .withColumn("_extra", F.col("_target") - F.sum("_base").over(whole))
               .withColumn("_order", F.row_number().over(whole.orderBy(F.desc("_rem"), *[F.asc(c) for c in by])) - 1))
     quota = F.col("_base") + F.when((F.col("_order") < F.col("_extra")) & (F.col("_rem") > 0), 1).otherwise(0)
@@ -79,14 +80,15 @@ def stratified_quotas(df: DataFrame, by: list[str], fraction: float) -> DataFram
 
 
 def stratified_split(df: DataFrame, by: list[str], key: str, fraction: float, seed: int,
-                     part_col: str = "split", held_out: str = "validation", kept: str = "train") -> DataFrame:
+                     part_col: str = "split", held_out: str = "validation", kept: str = "train",
+                     within: list[str] | None = None) -> DataFrame:
     """Class-stratified holdout whose choice depends only on ``seed`` and each row's ``key``.
 
     Within a class, rows are ordered by a seeded hash of the key and the first ``quota`` rows are
     held out, so reruns and repartitioning give the same split."""
     hashed = df.withColumn("_h", hash32(F.col(key), seed))
     ranked = rank_within(hashed, by, ["_h", key], "_rank")
-    quotas = stratified_quotas(df, by, fraction)
+    quotas = stratified_quotas(df, by, fraction, within)
     joined = ranked.join(quotas, _null_safe_on(ranked, quotas, by), "inner")
     part = F.when(ranked["_rank"] < quotas["quota"], F.lit(held_out)).otherwise(F.lit(kept))
     return joined.select(*[ranked[c] for c in df.columns], part.alias(part_col))
