@@ -71,7 +71,9 @@ def clean_resumes(parsed: DataFrame, left: float = 3.0, right: float = 4.0) -> D
     drop salary outliers, experience longer than age, and improbable log ages. Rows whose
     compared value is null are kept at every step."""
     df = parsed.select(*CLEAN_COLUMNS).dropDuplicates()
-    df = df.dropna(subset=["last_employer", "last_position"])
+    # The median and the log-age statistics are scalar subqueries over these rows; materialising
+    # them once keeps each statistic from re-running the parse, rate join and deduplication.
+    df = df.dropna(subset=["last_employer", "last_position"]).checkpoint(eager=True)
     df = cleaning.fill_with_median(df, "experience_months")
     df = df.where(~F.coalesce((F.col("salary_rub") < SALARY_FLOOR) | (F.col("salary_rub") > SALARY_CAP), F.lit(False)))
     df = df.where(~F.coalesce(F.col("experience_months") / 12 > F.col("age"), F.lit(False)))

@@ -107,3 +107,19 @@ FROM kept
 """
 
 AGE_HISTOGRAM = equal_width_histogram(_PARSED + "SELECT age AS x FROM parsed", 10)
+
+_CLEAN_COLUMNS = ("education, gender, age, experience_months, city, ready_to_relocate, ready_for_trips, "
+                  + ", ".join(list(EMPLOYMENT_FLAGS) + list(SCHEDULE_FLAGS))
+                  + ", salary_rub, updated_on, desired_position, last_employer, last_position, car")
+
+CLEANED_RESUMES = _PARSED + f"""
+, d AS (SELECT DISTINCT {_CLEAN_COLUMNS} FROM salaried),
+e AS (SELECT * FROM d WHERE last_employer IS NOT NULL AND last_position IS NOT NULL),
+f AS (SELECT * REPLACE (coalesce(experience_months::DOUBLE, (SELECT median(experience_months) FROM e)) AS experience_months)
+      FROM e),
+g AS (SELECT * FROM f WHERE NOT coalesce(salary_rub < 1000 OR salary_rub > 1000000, false)),
+h AS (SELECT * FROM g WHERE NOT coalesce(experience_months / 12 > age, false)),
+s AS (SELECT avg(ln(age)) AS m, stddev_samp(ln(age)) AS sd FROM h WHERE age > 0)
+SELECT h.* FROM h, s
+WHERE NOT coalesce(CASE WHEN age > 0 THEN ln(age) END < m - 3 * sd OR CASE WHEN age > 0 THEN ln(age) END > m + 4 * sd, false)
+"""

@@ -66,8 +66,9 @@ def hits(spark: SparkSession, root: str, columns: list[str] | None = None) -> Da
 # ---------------------------------------------------------------- labels
 
 def target_hits(hits_df: DataFrame) -> DataFrame:
-    """Hits whose action is exactly one of the conversion actions (pushed into the scan)."""
-    return hits_df.where(sf.is_target_action(F.col("event_action")))
+    """Hits whose action is exactly one of the conversion actions. A plain IN (NULL never passes
+    a WHERE) so the predicate is pushed into the Parquet scan."""
+    return hits_df.where(F.col("event_action").isin(list(sf.TARGET_ACTIONS)))
 
 
 def converted_sessions(hits_df: DataFrame) -> DataFrame:
@@ -122,20 +123,29 @@ class SessionStats:
         return cls(*[spark.read.parquet(f"{path}/{name}") for name in ("os_modes", "donors", "area_means", "top_values")])
 
 
-def _repair_devices(raw: DataFrame, stats: SessionStats | None):
+def _repair_devices(raw: DataFrame, stats: SessionStats) -> DataFrame:
     step1 = with_desktop_brand(raw)
-    os_modes = stats.os_modes if stats else cleaning.fit_group_modes(step1, "device_brand", "device_os")
-    step2 = cleaning.fill_by_group_mode(step1, os_modes, "device_brand", "device_os")
-    donors = stats.donors if stats else cleaning.fit_donor_ranges(step2, ["device_os", "device_brand"])
-    step3 = cleaning.hot_deck_fill(step2, donors, ["device_os", "device_brand"], "session_id", SEED)
-    return step3, os_modes, donors
+    step2 = cleaning.fill_by_group_mode(step1, stats.os_modes, "device_brand", "device_os")
+    return cleaning.hot_deck_fill(step2, stats.donors, ["device_os", "device_brand"], "session_id", SEED)
+
+
+def _fixed(df: DataFrame) -> DataFrame:
+    """Materialise a small fitted table once in the shared checkpoint folder, so every later
+    reference reads it instead of re-deriving it from the sessions table."""
+    return df.checkpoint(eager=True)
 
 
 def fit_session_stats(raw: DataFrame) -> SessionStats:
-    """Learn every statistic the feature preparation needs from ``raw``."""
-    repaired, os_modes, donors = _repair_devices(raw, None)
-    area_means = cleaning.fit_group_means(raw, "device_category", screen_area(raw))
-    tops = cleaning.fit_top_values(repaired, DEVICE_TOP_K)
+    """Learn every statistic the feature preparation needs from ``raw``, each in the order the
+    preparation applies them (modes on desktop-repaired brands, donors after the mode fill, top
+    values after the hot-deck fill)."""
+    step1 = with_desktop_brand(raw)
+    os_modes = _fixed(cleaning.fit_group_modes(step1, "device_brand", "device_os"))
+    step2 = cleaning.fill_by_group_mode(step1, os_modes, "device_brand", "device_os")
+    donors = _fixed(cleaning.fit_donor_ranges(step2, ["device_os", "device_brand"]))
+    step3 = cleaning.hot_deck_fill(step2, donors, ["device_os", "device_brand"], "session_id", SEED)
+    area_means = _fixed(cleaning.fit_group_means(raw, "device_category", screen_area(raw)))
+    tops = _fixed(cleaning.fit_top_values(step3, DEVICE_TOP_K))
     return SessionStats(os_modes, donors, area_means, tops)
 
 
@@ -144,7 +154,7 @@ def prepare_sessions(raw: DataFrame, stats: SessionStats | None = None) -> DataF
     quality.require_columns(raw, REQUIRED_COLUMNS)
     if stats is None:
         stats = fit_session_stats(raw)
-    repaired, _, _ = _repair_devices(raw, stats)
+    repaired = _repair_devices(raw, stats)
     df = cleaning.ratio_to_group_mean(repaired, stats.area_means, "device_category", screen_area(repaired),
                                       "screen_area_coeff")
     df = df.withColumns({
@@ -211,16 +221,16 @@ def os_mode_by_brand_job(spark: SparkSession, root: str) -> DataFrame:
 
 def os_fill_by_brand_mode_job(spark: SparkSession, root: str) -> DataFrame:
     step1 = with_desktop_brand(sessions(spark, root))
-    modes = cleaning.fit_group_modes(step1, "device_brand", "device_os")
+    modes = _fixed(cleaning.fit_group_modes(step1, "device_brand", "device_os"))
     return cleaning.fill_by_group_mode(step1, modes, "device_brand", "device_os") \
         .select("session_id", "device_brand", "device_os")
 
 
 def device_hot_deck_fill_job(spark: SparkSession, root: str) -> DataFrame:
     step1 = with_desktop_brand(sessions(spark, root))
-    modes = cleaning.fit_group_modes(step1, "device_brand", "device_os")
+    modes = _fixed(cleaning.fit_group_modes(step1, "device_brand", "device_os"))
     step2 = cleaning.fill_by_group_mode(step1, modes, "device_brand", "device_os")
-    donors = cleaning.fit_donor_ranges(step2, ["device_os", "device_brand"])
+    donors = _fixed(cleaning.fit_donor_ranges(step2, ["device_os", "device_brand"]))
     filled = cleaning.hot_deck_fill(step2, donors, ["device_os", "device_brand"], "session_id", SEED)
     return filled.select("session_id", "device_os", "device_brand", "imputed")
 
@@ -252,7 +262,7 @@ def is_mobile_flag_job(spark: SparkSession, root: str) -> DataFrame:
 
 def collapse_rare_devices_job(spark: SparkSession, root: str) -> DataFrame:
     raw = sessions(spark, root)
-    tops = cleaning.fit_top_values(raw, DEVICE_TOP_K)
+    tops = _fixed(cleaning.fit_top_values(raw, DEVICE_TOP_K))
     return cleaning.collapse_rare(raw, tops, list(DEVICE_TOP_K)).select("session_id", *DEVICE_TOP_K)
 
 

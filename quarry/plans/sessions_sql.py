@@ -142,3 +142,29 @@ WHERE event_category IS NOT NULL AND event_action IS NOT NULL GROUP BY 1, 2
 NULL_PROFILE = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count({c}) AS non_null, "
     f"round_even(100.0 * (count(*) - count({c})) / count(*), 2)::DOUBLE AS null_pct FROM sessions" for c in _SESSION_COLUMNS)
+
+VISIT_NUMBER_AUC = f"""
+WITH l AS ({LABELLED_SESSIONS}),
+g AS (SELECT visit_number::DOUBLE AS s, count(*) FILTER (WHERE target = 1) AS p, count(*) FILTER (WHERE target = 0) AS n
+      FROM l WHERE visit_number IS NOT NULL GROUP BY 1),
+c AS (SELECT p, n, coalesce(sum(n) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb FROM g)
+SELECT CASE WHEN sum(p) > 0 AND sum(n) > 0 THEN sum(p * (nb + 0.5 * n)) / (sum(p) * sum(n)) END AS auc FROM c
+"""
+
+CLASS_WEIGHTS = f"""
+WITH l AS ({LABELLED_SESSIONS}),
+c AS (SELECT count(*) FILTER (WHERE target = 0) AS n0, count(*) FILTER (WHERE target = 1) AS n1 FROM l)
+SELECT 0 AS target, n0 AS rows, 1.0 AS weight FROM c
+UNION ALL SELECT 1, n1, CASE WHEN n1 > 0 THEN n0 / n1 END FROM c
+"""
+
+UNSHUFFLED_FOLDS = f"""
+WITH l AS ({LABELLED_SESSIONS}),
+c AS (SELECT count(*) FILTER (WHERE target = 0) AS n0 FROM l),
+r AS (SELECT session_id, target, row_number() OVER (PARTITION BY target ORDER BY session_id) - 1 AS rk,
+             count(*) OVER (PARTITION BY target) AS n FROM l)
+SELECT session_id, target,
+       CASE WHEN rk < CASE WHEN target = 0 OR (SELECT n0 FROM c) % 2 = 0 THEN (n + 1) // 2 ELSE n // 2 END
+            THEN 1 ELSE 2 END AS fold
+FROM r
+"""
