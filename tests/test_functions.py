@@ -131,3 +131,22 @@ def test_watched_lecture_any_time(spark):
     got = sorted(tuple(r) for r in enrich.watched_lecture_flag(parts, enrich.user_lecture_parts(log, lec))
                  .select("row_id", "watched_lecture").collect())
     assert got == [(1, 1), (2, -1), (3, 0)]
+
+
+def test_hot_deck_shares_follow_donors(spark, root):
+    from quarry.plans import sessions as sp
+    filled = sp.device_hot_deck_fill_job(spark, root).collect()
+    donors = [(r.device_os, r.device_brand) for r in filled if not r.imputed and r.device_os and r.device_brand]
+    drawn = [(r.device_os, r.device_brand) for r in filled if r.imputed]
+    assert set(drawn) <= set(donors)
+    m = len(drawn)
+    if m == 0:
+        return
+    for pair in set(donors):
+        p = donors.count(pair) / len(donors)
+        share = drawn.count(pair) / m
+        assert abs(share - p) <= 3 * (p * (1 - p) / m) ** 0.5 + 0.01, pair
+    by_id = {}
+    for r in filled:
+        if r.imputed:
+            assert by_id.setdefault(r.session_id, (r.device_os, r.device_brand)) == (r.device_os, r.device_brand)
