@@ -38,6 +38,7 @@ def fit_donor_ranges(df: DataFrame, cols: list[str]) -> DataFrame:
     for c in cols:
         complete = complete & F.col(c).isNotNull()
     pairs = df.where(complete).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per distinct donor pair (a bounded category domain), so a single ordered window is cheap.
     ordered = Window.partitionBy().orderBy(*cols)
     return (pairs
             .withColumn("_hi", F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))

@@ -164,3 +164,22 @@ def equal_width_histogram(values: DataFrame, column: str, bins: int) -> DataFram
     counts = data.select(fixed.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("rows"))
     return edges.join(counts, "bin", "left").select(
         "bin", "lower", "upper", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
+
+
+def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Per numeric column: count, mean, sample standard deviation, min, exact quartiles (linear
+    interpolation) and max, all in one aggregation."""
+    aggs = []
+    for i, c in enumerate(columns):
+        x = F.col(c).cast("double")
+        aggs += [F.count(x).alias(f"_n{i}"), F.avg(x).alias(f"_m{i}"), F.stddev_samp(x).alias(f"_s{i}"),
+                 F.min(x).alias(f"_lo{i}"), F.max(x).alias(f"_hi{i}"),
+                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"_q{i}")]
+    stats = df.agg(*aggs)
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").cast("bigint").alias("count"),
+                 F.col(f"_m{i}").alias("mean"), F.col(f"_s{i}").alias("std"), F.col(f"_lo{i}").alias("min"),
+                 F.col(f"_q{i}")[0].alias("q25"), F.col(f"_q{i}")[1].alias("q50"), F.col(f"_q{i}")[2].alias("q75"),
+                 F.col(f"_hi{i}").alias("max"))
+        for i, c in enumerate(columns)])
+    return stats.select(F.inline(cells))

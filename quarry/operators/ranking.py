@@ -67,6 +67,7 @@ def stratified_quotas(df: DataFrame, by: list[str], fraction: float, within: lis
     frac = _as_fraction(fraction)
     num, den = frac.numerator, frac.denominator
     counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    # Windows below run over the class-count table: one row per class.
     whole = Window.partitionBy(*(within or []))
     counts = (counts
               .withColumn("_base", F.expr(f"(_n * {num}) div {den}").cast("bigint"))
@@ -99,6 +100,7 @@ def stratified_folds(df: DataFrame, label: str, order: list[str], k: int = 2, fo
     contiguous blocks. Block sizes follow a round-robin deal of the class-sorted rows to the
     folds, so fold i receives the positions p of the class with p mod k == i."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per class, so the ordered window is tiny.
     counts = counts.withColumn(
         "_start", F.coalesce(F.sum("_n").over(Window.partitionBy().orderBy(label)
                                               .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
@@ -133,6 +135,7 @@ def roc_auc(df: DataFrame, label: str, score: str, partitions: int | None = None
         "_neg_before_local",
         F.coalesce(F.sum("_neg").over(Window.partitionBy("_pid").orderBy("_s")
                                       .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    # One row per range partition.
     per_part = ranged.groupBy("_pid").agg(F.sum("_neg").alias("_pn"))
     offsets = per_part.withColumn(
         "_off", F.coalesce(F.sum("_pn").over(Window.partitionBy().orderBy("_pid")

@@ -244,3 +244,8 @@ def experience_median_fill_job(spark: SparkSession, root: str) -> DataFrame:
     df = resumes(spark, root).dropna(subset=["last_employer", "last_position"]) \
         .select("experience_raw", rf.experience_months(F.col("experience_raw")).alias("experience_months"))
     return cleaning.fill_with_median(df, "experience_months", flag="filled")
+
+
+def resume_numeric_describe_job(spark: SparkSession, root: str) -> DataFrame:
+    """count, mean, deviation, min, quartiles and max of age, experience and rouble salary."""
+    return profiling.describe_numeric(parsed_resumes(spark, root), ["age", "experience_months", "salary_rub"])

@@ -123,3 +123,9 @@ s AS (SELECT avg(ln(age)) AS m, stddev_samp(ln(age)) AS sd FROM h WHERE age > 0)
 SELECT h.* FROM h, s
 WHERE NOT coalesce(CASE WHEN age > 0 THEN ln(age) END < m - 3 * sd OR CASE WHEN age > 0 THEN ln(age) END > m + 4 * sd, false)
 """
+
+NUMERIC_DESCRIPTION = _PARSED + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count({c}) AS count, avg({c}::DOUBLE) AS mean, stddev_samp({c}::DOUBLE) AS std,
+       min({c}::DOUBLE) AS min, quantile_cont({c}::DOUBLE, 0.25) AS q25, quantile_cont({c}::DOUBLE, 0.5) AS q50,
+       quantile_cont({c}::DOUBLE, 0.75) AS q75, max({c}::DOUBLE) AS max FROM salaried"""
+    for c in ("age", "experience_months", "salary_rub"))

@@ -241,7 +241,9 @@ def screen_resolution_parse_job(spark: SparkSession, root: str) -> DataFrame:
 
 def screen_area_ratio_job(spark: SparkSession, root: str) -> DataFrame:
     raw = sessions(spark, root)
-    means = cleaning.fit_group_means(raw, "device_category", screen_area(raw))
+    # One row per device category: materialised, its size is known before planning, so it is
+    # broadcast instead of shuffling every session to the task of its (very uneven) category.
+    means = _fixed(cleaning.fit_group_means(raw, "device_category", screen_area(raw)))
     out = cleaning.ratio_to_group_mean(raw, means, "device_category", screen_area(raw), "screen_area_coeff")
     return out.select("session_id", "device_category", "screen_area_coeff")
 
