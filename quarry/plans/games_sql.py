@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the game-log jobs, over the view ``rounds``."""
+"""Independent DuckDB statements of the results of the game-log jobs, over the view ``rounds``."""
 
 _SCORE = ("CASE WHEN {l} BETWEEN 0 AND 2 AND {r} BETWEEN 0 AND 2 THEN ((({l} - {r} + 1) % 3) + 3) % 3 - 1 END")
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the image array jobs, over the view ``images``."""
+"""Independent DuckDB statements of the results of the image array jobs, over the view ``images``."""
 
 from quarry.functions.images import CHANNEL_MEAN, CHANNEL_STD
 

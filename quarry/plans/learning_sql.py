@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the learning-log jobs, over views ``interactions``,
+"""Independent DuckDB statements of the results of the learning-log jobs, over views ``interactions``,
 ``questions`` and ``lectures``; also the equal-width histogram used by the résumé age job."""
 
 

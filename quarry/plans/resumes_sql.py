@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the résumé jobs, over views ``resumes`` and ``exchange_rates``."""
+"""Independent DuckDB statements of the results of the résumé jobs, over views ``resumes`` and ``exchange_rates``."""
 
 from quarry.functions.resumes import EMPLOYMENT_FLAGS, RESUME_CAPITALS, RESUME_LARGE_CITIES, SCHEDULE_FLAGS
 from quarry.plans.learning_sql import equal_width_histogram

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the retail jobs, over views ``transactions`` and ``customers``."""
+"""Independent DuckDB statements of the results of the retail jobs, over views ``transactions`` and ``customers``."""
 
 BRANDS_OVER_COST = "SELECT DISTINCT brand FROM transactions WHERE standard_cost > 1500"
 

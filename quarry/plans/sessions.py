@@ -131,7 +131,7 @@ def _repair_devices(raw: DataFrame, stats: SessionStats) -> DataFrame:
 
 def _fixed(df: DataFrame) -> DataFrame:
     """Materialise a small fitted table once in the shared checkpoint folder, so every later
-    reference reads it instead of re-deriving it from the sessions table."""
+    use reads it instead of re-deriving it from the sessions table."""
     return df.checkpoint(eager=True)
 
 

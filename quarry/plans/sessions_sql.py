@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the web-session jobs whose result SQL states exactly.
+"""Independent DuckDB statements of the results of the web-session jobs whose result SQL states exactly.
 
 Each constant reads the raw tables as views named ``sessions`` and ``hits``; tests run them
 next to the Spark jobs and compare the two results as multisets.

@@ -1,4 +1,6 @@
-"""Golden cases for the column functions and small-frame edge cases of the operators."""
+"""Golden cases for the column functions and small-frame edge cases of the operators.
+
+All résumé texts, names and ids below are made up for the tests."""
 
 from __future__ import annotations
 
