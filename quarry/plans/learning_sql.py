@@ -70,3 +70,12 @@ SELECT 'watched_lecture', CASE WHEN count(*) >= 2 AND var_samp(watched) > 0 AND
 
 QUESTION_PART_HISTOGRAM = equal_width_histogram(
     "WITH " + _KNOWN_QUESTIONS + " SELECT part AS x FROM k", 14)
+
+ENRICHED_LOG = "WITH " + _USER_PARTS + """,
+p AS (SELECT i.*, CASE WHEN i.content_type_id = 1 THEN -1 ELSE q.part END AS part
+      FROM interactions i LEFT JOIN questions q ON i.content_type_id = 0 AND i.content_id = q.question_id)
+SELECT p.*,
+       CASE WHEN p.content_type_id = 1 THEN -1 WHEN p.part IS NULL THEN NULL
+            WHEN EXISTS (SELECT 1 FROM up WHERE up.user_id = p.user_id AND up.part = p.part) THEN 1 ELSE 0 END AS watched_lecture
+FROM p
+"""

@@ -129,3 +129,18 @@ NUMERIC_DESCRIPTION = _PARSED + " UNION ALL ".join(
        min({c}::DOUBLE) AS min, quantile_cont({c}::DOUBLE, 0.25) AS q25, quantile_cont({c}::DOUBLE, 0.5) AS q50,
        quantile_cont({c}::DOUBLE, 0.75) AS q75, max({c}::DOUBLE) AS max FROM salaried"""
     for c in ("age", "experience_months", "salary_rub"))
+
+LOG_AGE_OUTLIERS = _PARSED + """
+, a AS (SELECT gender_age_raw, age FROM parsed WHERE age > 0),
+s AS (SELECT avg(ln(age)) AS m, stddev_samp(ln(age)) AS sd FROM a)
+SELECT gender_age_raw, age, ln(age) AS log_age FROM a, s WHERE ln(age) < m - 3 * sd OR ln(age) > m + 4 * sd
+"""
+
+TEXT_COLUMN_DESCRIPTION = """
+WITH v AS (UNPIVOT resumes ON COLUMNS(*) INTO NAME column_name VALUE value),
+f AS (SELECT column_name, value, count(*) AS n FROM v GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rk FROM f)
+SELECT column_name, sum(n)::BIGINT AS "count", count(*) AS "unique", max(value) FILTER (WHERE rk = 1) AS top,
+       max(n) FILTER (WHERE rk = 1) AS freq
+FROM r GROUP BY 1
+"""

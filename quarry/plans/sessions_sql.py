@@ -168,3 +168,10 @@ SELECT session_id, target,
             THEN 1 ELSE 2 END AS fold
 FROM r
 """
+
+_REQUIRED = ["session_id", "visit_date", "visit_time", "visit_number", "utm_source", "utm_medium", "utm_campaign",
+             "utm_adcontent", "device_category", "device_os", "device_brand", "device_model",
+             "device_screen_resolution", "device_browser", "geo_country", "geo_city"]
+
+REQUIRED_COLUMNS_REPORT = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, TRUE AS present, count({c}) AS non_null FROM sessions" for c in _REQUIRED)

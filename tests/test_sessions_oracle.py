@@ -26,6 +26,7 @@ CASES = [
     (S.session_distinct_profile_job, Q.DISTINCT_VALUES_PER_COLUMN),
     (S.session_top_values_job, Q.TOP_VALUE_BUCKETS),
     (S.event_pair_counts_job, Q.EVENT_PAIR_COUNTS),
+    (S.required_columns_report_job, Q.REQUIRED_COLUMNS_REPORT),
 ]
 
 
