@@ -90,9 +90,9 @@ def customers_without_transactions(cust: DataFrame, tx: DataFrame) -> DataFrame:
     (pre-aggregated) and joined with a plain left anti join; a null among them empties the result,
     and a null customer id is kept only when the subquery is empty."""
     keys = tx.select(F.col("customer_id").alias("_tcid"))
-    facts = keys.agg(F.count_if(F.col("_tcid").isNull()).alias("nulls"), F.count(F.lit(1)).alias("n"))
-    has_null = facts.select(F.col("nulls") > 0).scalar()
-    nonempty = facts.select(F.col("n") > 0).scalar()
+    facts = keys.agg(F.struct((F.count_if(F.col("_tcid").isNull()) > 0).alias("has_null"),
+                              (F.count(F.lit(1)) > 0).alias("nonempty"))).scalar()
+    has_null, nonempty = facts.getField("has_null"), facts.getField("nonempty")
     distinct_keys = keys.where(F.col("_tcid").isNotNull()).distinct()
     kept = cust.join(distinct_keys, cust["customer_id"] == distinct_keys["_tcid"], "left_anti")
     kept = kept.where(~has_null & (F.col("customer_id").isNotNull() | ~nonempty))
