@@ -7,18 +7,25 @@ every executor sees them and lost executors can recompute from them.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def build_session(master: str = "local[*]", app: str = "quarry", shuffle_partitions: int = 8,
+
+def build_session(master: str = "local[*]", app: str = "quarry", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session configured the way the jobs expect: UTC, AQE on, UI off."""
+    """A session configured the way the jobs expect: UTC, AQE on, RocksDB stream state, UI off.
+
+    Without ``shuffle_partitions`` a local session gets 8, and a cluster keeps its own setting.
+    """
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
     builder = (
         SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -26,7 +33,10 @@ def build_session(master: str = "local[*]", app: str = "quarry", shuffle_partiti
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -38,8 +48,9 @@ def build_session(master: str = "local[*]", app: str = "quarry", shuffle_partiti
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Reads ``spark.checkpoint.dir``; only when the session names none (as in a bare local
-    test session) a private folder is created and registered.
+    Reads ``spark.checkpoint.dir``. When the session names none, a session that runs on this
+    machine alone gets a private folder; on a cluster that is an error, since its machines could
+    not see each other's files.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
@@ -50,6 +61,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     private = tempfile.mkdtemp(prefix="quarry-checkpoints-")
     sc.setCheckpointDir(private)
     return private
@@ -59,3 +72,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's outputs, under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/quarry-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The DataFrame written as Parquet under the shared checkpoint folder and read back.
+
+    This computes it once, cuts its lineage, survives lost executors, and lets the planner see the
+    real size of the table, which decides whether a join broadcasts it.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
