@@ -90,8 +90,23 @@ def _to_column_blocks(words: int, blocks: int):
     return run
 
 
-def _shared_in_block(table: pa.Table) -> pa.Table:
-    """The n-grams of a column block that differing texts share, by text, with how many texts have each."""
+def _shared_in_block(parts: int):
+    """The n-grams of a column block that differing texts share, with how many texts have each.
+
+    They come as rows (part, grams, classes, sizes, ranks), all entries of a text being in the same part.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        grams, classes, sizes, ranks = _shared(table)
+        part = (mix(classes.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        part = part[order]
+        cuts = np.r_[np.flatnonzero(np.diff(part, prepend=-1)), len(part)]
+        return pa.table({"part": part[cuts[:-1]], **{name: _packed(x[order], cuts) for name, x in
+                                                    (("grams", grams), ("classes", classes), ("sizes", sizes), ("ranks", ranks))}})
+    return run
+
+
+def _shared(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     is_common = table.column("common").to_pylist()
 
     def read(name: str, kind: type, common: bool) -> np.ndarray:
@@ -116,11 +131,7 @@ def _shared_in_block(table: pa.Table) -> pa.Table:
     classes = np.r_[classes[shared], read("classes", np.int64, True)]
     sizes = np.r_[sizes[shared], read("sizes", np.int32, True)]
     ranks = np.r_[ranks[shared], np.full(len(common), COMMON_RANK, np.int32)]
-    order = np.argsort(classes, kind="stable")
-    classes = classes[order]
-    cuts = np.r_[np.flatnonzero(np.r_[True, classes[1:] != classes[:-1]]), len(order)] if len(order) else np.zeros(1, np.int64)
-    return pa.table({"text_class": classes[cuts[:-1]], "size": sizes[order][cuts[:-1]], "grams": _packed(grams[order], cuts),
-                     "ranks": _packed(ranks[order], cuts)})
+    return grams, classes, sizes, ranks
 
 
 def least_shared(size: int, percent: int) -> int:
@@ -134,24 +145,28 @@ def _candidates(percent: int):
     Two sets that reach the threshold have one of these n-grams in common, and sizes within a factor
     of 100 / percent. A key stands for an n-gram and two neighbouring steps of that factor.
     """
-    def run(batches):
-        for batch in batches:
-            out = {"text_class": [], "size": [], "keys": [], "grams": []}
-            for text_class, size, grams, ranks in zip(*(batch.column(x).to_pylist() for x in ("text_class", "size", "grams", "ranks")), strict=True):
-                grams, place = np.unique(np.frombuffer(b"".join(grams), np.uint64), return_index=True)
-                least = least_shared(size, percent)
-                if len(grams) < least:
-                    continue
-                rarest = np.lexsort((grams, np.frombuffer(b"".join(ranks), np.int32)[place]))[:len(grams) - least + 1]
-                step = int(math.log(size) / math.log(100 / percent)) if percent < 100 else size
-                keys = [mix(grams[rarest] ^ mix(np.array([x], np.uint64))) for x in (step, step + 1)]
-                out["text_class"].append(text_class)
-                out["size"].append(size)
-                out["keys"].append(np.concatenate(keys).view(np.int64))
-                out["grams"].append(grams.view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out["text_class"], pa.int64()), pa.array(out["size"], pa.int32()), pa.array(out["keys"], pa.list_(pa.int64())),
-                 pa.array(out["grams"], pa.list_(pa.int64()))], names=list(out))
+    def run(table: pa.Table) -> pa.Table:
+        grams, classes, sizes, ranks = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in
+                                        (("grams", np.uint64), ("classes", np.int64), ("sizes", np.int32), ("ranks", np.int32)))
+        order = np.lexsort((grams, ranks, classes))
+        grams, classes, sizes = grams[order], classes[order], sizes[order]
+        once = np.r_[True, (classes[1:] != classes[:-1]) | (grams[1:] != grams[:-1])][:len(order)]
+        grams, classes, sizes = grams[once], classes[once], sizes[once]
+        starts = np.flatnonzero(np.r_[True, classes[1:] != classes[:-1]][:len(classes)])
+        out = {"text_class": [], "size": [], "keys": [], "grams": []}
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(classes)]):
+            size = int(sizes[start])
+            rarest = end - start - least_shared(size, percent) + 1
+            if rarest < 1:
+                continue
+            step = int(math.log(size) / math.log(100 / percent)) if percent < 100 else size
+            keys = [mix(grams[start:start + rarest] ^ mix(np.array([x], np.uint64))) for x in (step, step + 1)]
+            out["text_class"].append(int(classes[start]))
+            out["size"].append(size)
+            out["keys"].append(np.concatenate(keys).view(np.int64))
+            out["grams"].append(grams[start:end].view(np.int64))
+        lists = pa.list_(pa.int64())
+        return pa.table([pa.array(out["text_class"], pa.int64()), pa.array(out["size"], pa.int32()), pa.array(out["keys"], lists), pa.array(out["grams"], lists)], names=list(out))
     return run
 
 
@@ -164,7 +179,7 @@ def _links_in_block(percent: int):
         lengths = np.array([len(x) for x in lists])
         row = np.repeat(np.arange(len(classes)), lengths)
         grams = np.concatenate([x.values.to_numpy() for x in lists]).view(np.uint64)
-        _, column = np.unique(mix(grams ^ mix(roots.view(np.uint64)))[:0] if not len(grams) else grams ^ mix(roots.view(np.uint64))[row], return_inverse=True)
+        _, column = np.unique(grams ^ mix(roots.view(np.uint64))[row], return_inverse=True)
         by_column = np.argsort(column, kind="stable")
         rows, count = row[by_column], np.bincount(column)
         start = np.cumsum(count) - count
@@ -206,12 +221,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     rows = stored(texts.mapInArrow(_fingerprints(words), texts.select("doc_id").schema.add("n_shingles", "long").add("text_class", "long")), "ngram-sets")
 
     shared = (texts.mapInArrow(_to_column_blocks(words, blocks), "block long, common boolean, grams binary, classes binary, sizes binary")
-              .groupBy("block").applyInArrow(_shared_in_block, "text_class long, size int, grams binary, ranks binary"))
-    candidates = stored(
-        shared.groupBy("text_class").agg(F.first("size").alias("size"), F.collect_list("grams").alias("grams"), F.collect_list("ranks").alias("ranks"),
-                                         F.sum(F.octet_length("grams") / 8).alias("n"))
-        .where(F.col("n") * 100 >= F.col("size") * percent).drop("n")
-        .mapInArrow(_candidates(percent), "text_class long, size int, keys array<long>, grams array<long>"), "ngram-candidates")
+              .groupBy("block").applyInArrow(_shared_in_block(blocks), "part long, grams binary, classes binary, sizes binary, ranks binary"))
+    candidates = stored(shared.groupBy("part").applyInArrow(_candidates(percent), "text_class long, size int, keys array<long>, grams array<long>"), "ngram-candidates")
 
     keys = candidates.select("text_class", F.explode("keys").alias("key"))
     hubs = stored(keys.groupBy("key").agg(F.min("text_class").alias("v"), F.max("text_class").alias("w")).where("v < w").drop("w"), "ngram-keys")
