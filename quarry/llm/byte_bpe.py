@@ -24,8 +24,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, Stru
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Pieces whose ids a task remembers, and the longest that it remembers.
-KNOWN_PIECES, KNOWN_LENGTH = 1 << 19, 64
+#: Parts of texts whose ids a task remembers, and the longest that it remembers.
+KNOWN_PARTS, KNOWN_LENGTH = 1 << 19, 64
 
 
 def read_ranks(lines: list[str]) -> dict[bytes, int]:
@@ -46,6 +46,8 @@ class Encoder:
         self.may_follow = lru_cache(1 << 18)(self._may_follow)
         self.edges: tuple[dict, dict] = ({}, {})
         self.known: dict[str, list[int]] = {}
+        self.uneven = regex.compile(r" \s|\s |\0").search
+        self.cuts_at_spaces = pattern == SPLIT_PATTERN
 
     def merged(self, data: bytes, below: int, down_to: int = 1) -> list[bytes]:
         """The parts left after merging the pair of lowest rank again and again, while it is under ``below``."""
@@ -102,15 +104,21 @@ class Encoder:
         return [x[0] for x in taken]
 
     def encode(self, text: str) -> list[int]:
+        """The ids of a text.
+
+        Where no space stands beside other white space, each space begins a piece. Such a text is cut before
+        its spaces first, and only parts that aren't known yet are split by the pattern.
+        """
+        parts = text.replace(" ", "\0 ").split("\0") if self.cuts_at_spaces and not self.uneven(text) else [text]
         known, ids = self.known, []
-        for piece in self.split(text):
-            found = known.get(piece)
+        for part in parts:
+            found = known.get(part)
             if found is None:
-                found = self.encode_piece(piece.encode())
-                if len(piece) <= KNOWN_LENGTH:
-                    if len(known) >= KNOWN_PIECES:
+                found = [i for piece in self.split(part) for i in self.encode_piece(piece.encode())]
+                if len(part) <= KNOWN_LENGTH:
+                    if len(known) >= KNOWN_PARTS:
                         known.clear()
-                    known[piece] = found
+                    known[part] = found
             ids += found
         return ids
 
@@ -149,14 +157,18 @@ def encoded(docs: DataFrame, ranks_path: str | None = None, text: str = "text",
 def decoded(docs: DataFrame, ranks_path: str | None = None, ids: str = "ids", data: str = "decoded") -> DataFrame:
     """The rows with a binary column ``decoded`` of the bytes that the token ids stand for; null ids give none."""
     ranks = _vocabulary(docs, ranks_path)
-    shared = docs.sparkSession.sparkContext.broadcast({i: token for token, i in ranks.items()})
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        tokens[i] = token
+    shared = docs.sparkSession.sparkContext.broadcast(tokens)
     docs = docs.drop(data)
 
     def run(batches):
         token = shared.value.__getitem__
         for batch in batches:
             for rows in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                found = [b"".join(map(token, x or ())) for x in rows.column(ids).to_pylist()]
+                lists = rows.column(ids)
+                found = [b"".join(map(token, x.values.to_numpy(zero_copy_only=False).tolist())) if x.is_valid else b"" for x in lists]
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(found, pa.binary())], names=[*rows.schema.names, data])
 
     return docs.mapInArrow(run, _with(docs, data, BinaryType()))
