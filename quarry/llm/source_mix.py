@@ -76,7 +76,7 @@ def mixed_sources(docs: DataFrame, weight: Column | None = None, repeats: int =
     placed = stored(placed.select("doc_id", "source", "size", "source_size", "target", "draw", "reached"), "queued-documents")
 
     def finish(copy: Column) -> Column:
-        return (copy * F.col("source_size") + F.col("reached") - F.col("size") / 2) / F.col("target")
+        return F.try_divide(copy * F.col("source_size") + F.col("reached") - F.col("size") / 2, F.col("target"))
 
     def step(time: Column) -> Column:
         return F.least(F.floor(time * slices), F.lit(2 * slices))
