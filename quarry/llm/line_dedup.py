@@ -26,6 +26,11 @@ INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 BLOCK_BYTES = 32 << 20
 
 
+def parities(values: np.ndarray) -> np.ndarray:
+    """For each place, which of 64 kinds of values occur an odd number of times before it."""
+    return np.r_[np.uint64(0), np.bitwise_xor.accumulate(np.uint64(1) << mix(values.astype(np.uint64)) % np.uint64(64))]
+
+
 class Lines:
     """The lines of a piece of text, with hashes of any stretch of characters."""
 
@@ -150,14 +155,23 @@ def within_edits(a: str, b: str, edits: int) -> bool:
 
 
 def _texts(edits: int, segment: int, wanted: Broadcast):
+    """Rows (line, letters, pairs, characters) of the lines that the filter may contain.
+
+    ``letters`` and ``pairs`` tell which kinds of letters and of neighbouring letters occur an odd number of
+    times. An edit changes up to two of the former and four of the latter, so lines that differ in more bits
+    needn't be compared.
+    """
     def run(batches):
         for batch in batches:
             for piece in pieces(batch, "text"):
                 lines = Lines(piece.column("text"), (edits + 1) * segment)
                 hit = np.flatnonzero(may_contain(wanted.value, lines.hash))
+                start, end = lines.start[hit], (lines.start + lines.length)[hit]
+                letters, pairs = parities(lines.codes), parities(lines.codes[:-1].astype(np.uint64) << np.uint64(32) | lines.codes[1:])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(lines.hash[hit].view(np.int64)), pa.array([lines.codes[s:s + n].tobytes().decode("utf-32-le", "surrogatepass") for s, n in zip(lines.start[hit].tolist(), lines.length[hit].tolist(), strict=True)], pa.string())],
-                    names=["line", "characters"])
+                    [pa.array(lines.hash[hit].view(np.int64)), pa.array((letters[end] ^ letters[start]).view(np.int64)), pa.array((pairs[end - 1] ^ pairs[start]).view(np.int64)),
+                     pa.array([lines.codes[s:s + n].tobytes().decode("utf-32-le", "surrogatepass") for s, n in zip(lines.start[hit].tolist(), lines.length[hit].tolist(), strict=True)], pa.string())],
+                    names=["line", "letters", "pairs", "characters"])
     return run
 
 
@@ -183,15 +197,18 @@ def similar_lines(docs: DataFrame, edits: int = 2, segment: int = 20) -> DataFra
     met = stored(texts.mapInArrow(_segments(edits, segment, blocks), "block long, asks boolean, segments array<long>, lines array<long>")
                  .groupBy("block").applyInArrow(_meeting, "segment long, line long, asks boolean"), "shared-segments")
     wanted = docs.sparkSession.sparkContext.broadcast(filter_of(met.select("line").distinct()))
-    characters = stored(texts.mapInArrow(_texts(edits, segment, wanted), "line long, characters string")
-                        .groupBy("line").agg(F.first("characters").alias("characters")), "compared-lines")
+    characters = stored(texts.mapInArrow(_texts(edits, segment, wanted), "line long, letters long, pairs long, characters string")
+                        .groupBy("line").agg(*(F.first(c).alias(c) for c in ("letters", "pairs", "characters"))), "compared-lines")
+    traits, characters = characters.drop("characters"), characters.select("line", "characters")
     indexed, asking = met.where("not asks").select("segment", F.col("line").alias("v")), met.where("asks").select("segment", F.col("line").alias("u"))
     hubs = stored(indexed.groupBy("segment").agg(F.min("v").alias("v")), "segment-hubs")
     near = stored(_links(asking.join(hubs, "segment").where("u <> v").select("u", "v").distinct(), characters, edits), "line-links")
     groups = connected_components(near)
-    own, other = groups.toDF("u", "own"), groups.toDF("v", "other")
-    apart = (asking.join(own, "u", "left").join(indexed.join(other, "v", "left"), "segment")
-             .where((F.col("u") != F.col("v")) & (F.coalesce("own", "u") != F.coalesce("other", "v"))).select("u", "v").distinct())
+    traits = traits.join(groups, traits.line == groups.node, "left").select("line", F.coalesce("root", "line").alias("root"), "letters", "pairs")
+    alike = ((F.bit_count(F.col("letters").bitwiseXOR(F.col("letters_v"))) <= 2 * edits)
+             & (F.bit_count(F.col("pairs").bitwiseXOR(F.col("pairs_v"))) <= 4 * edits))
+    apart = (asking.join(traits.withColumnRenamed("line", "u"), "u").join(indexed.join(traits.toDF("v", "root_v", "letters_v", "pairs_v"), "v"), "segment")
+             .where((F.col("root") != F.col("root_v")) & alike).select("u", "v").distinct())
     return connected_components(near.unionByName(_links(apart, characters, edits)))
 
 
