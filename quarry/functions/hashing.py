@@ -20,5 +20,6 @@ def hash32(key: Column, seed: int) -> Column:
 
 
 def uniform(key: Column, seed: int) -> Column:
-    """A value in [0, 1) fixed by seed and key."""
-    return hash32(key, seed) / F.lit(float(HASH_SPACE))
+    """A value in [0, 1) fixed by seed and key, one of 2**52."""
+    text = F.concat(F.lit(f"{seed}:"), key.cast("string"))
+    return F.conv(F.substring(F.md5(text), 1, 13), 16, 10).cast("bigint") / F.lit(float(2**52))

@@ -60,9 +60,11 @@ def hot_deck_fill(df: DataFrame, ranges: DataFrame, cols: list[str], key: str, s
     incomplete = F.lit(False)
     for c in cols:
         incomplete = incomplete | F.col(c).isNull()
+    # Complete rows match no bucket. Spread over many, they don't meet in one task if the join shuffles.
+    complete = -1 - F.pmod(F.xxhash64(key), F.lit(HOT_DECK_BUCKETS))
     pos = F.floor(uniform(F.col(key), seed) * total).cast("bigint")
     rows = df.withColumn("_need", incomplete).withColumn("_pos", F.when(F.col("_need"), pos)) \
-        .withColumn("_bucket", F.floor(F.col("_pos") / width).cast("bigint"))
+        .withColumn("_bucket", F.coalesce(F.floor(F.col("_pos") / width).cast("bigint"), complete))
     listed = ranges.select(
         *[F.col(c).alias(f"_d_{c}") for c in cols], "_lo", "_hi",
         F.explode(F.sequence(F.floor(F.col("_lo") / width).cast("bigint"),

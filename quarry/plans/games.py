@@ -14,6 +14,11 @@ def rounds(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "rounds")
 
 
+def whole_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Rounds dealt by match once. A match is short, and every later step works within one."""
+    return sequences.dedupe_steps(rounds(spark, root).repartition("match_id"))
+
+
 def standings(rounds_df: DataFrame) -> DataFrame:
     """Wins, losses and draws per left-seat player, most wins first. A match is decided by the sign
     of the sum of its round scores; null scores count 0."""
@@ -37,8 +42,8 @@ def tournament_standings_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def previous_action_features_job(spark: SparkSession, root: str) -> DataFrame:
-    return sequences.previous_action_features(sequences.dedupe_steps(rounds(spark, root)))
+    return sequences.previous_action_features(whole_matches(spark, root))
 
 
 def running_mode_features_job(spark: SparkSession, root: str) -> DataFrame:
-    return sequences.running_mode_features(sequences.dedupe_steps(rounds(spark, root)))
+    return sequences.running_mode_features(whole_matches(spark, root))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import resumes as rf
 from quarry.operators import cleaning, enrich, profiling
-from quarry.session import work_dir
+from quarry.session import stored, work_dir
 from quarry.sources.tables import SCHEMAS, read_table
 
 RESUME_COLUMNS = ["gender_age_raw", "salary_raw", "desired_position", "location_raw", "employment", "schedule",
@@ -205,24 +205,33 @@ def median_salary_by_relocation_trips_job(spark: SparkSession, root: str) -> Dat
     return _median_by(df, ["ready_to_relocate", "ready_for_trips"])
 
 
+def _box(df: DataFrame, by: str, value: str) -> DataFrame:
+    """Box-plot statistics of the non-null values in each group.
+
+    Equal values are counted first, so the rest works on one row per group and value. The whiskers end at
+    the last values within 1.5 times the range between the quartiles."""
+    counts = stored(df.where(F.col(value).isNotNull()).groupBy(by, F.col(value).cast("double").alias("x")).agg(F.count("*").alias("n")), "value-counts")
+    quartiles = F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n"))
+    boxes = counts.groupBy(F.col(by).alias("_by")).agg(quartiles.alias("q"), F.min("x").alias("min"), F.max("x").alias("max"), F.sum("n").alias("rows"))
+    reach = 1.5 * (F.col("q")[2] - F.col("q")[0])
+    inside = F.col("x").between(F.col("q")[0] - reach, F.col("q")[2] + reach)
+    return (counts.join(boxes, F.col(by).eqNullSafe(F.col("_by"))).groupBy(by, "q", "min", "max", "rows")
+            .agg(F.min(F.when(F.col("x") >= F.col("q")[0] - reach, F.col("x"))).alias("lower_whisker"),
+                 F.max(F.when(F.col("x") <= F.col("q")[2] + reach, F.col("x"))).alias("upper_whisker"), F.sum(F.when(inside, 0).otherwise(F.col("n"))).alias("outliers"))
+            .select(by, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), "min", "max", "lower_whisker", "upper_whisker",
+                    F.col("outliers").cast("bigint"), F.col("rows").cast("bigint")))
+
+
 def salary_box_by_city_job(spark: SparkSession, root: str) -> DataFrame:
-    df = parsed_resumes(spark, root).where(F.col("salary_rub") < SALARY_CAP).select("city", "salary_rub")
-    q = df.groupBy("city").agg(
-        F.percentile("salary_rub", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-        F.min("salary_rub").alias("min"), F.max("salary_rub").alias("max"), F.count(F.lit(1)).alias("rows"))
-    q = q.select(F.col("city").alias("_city"), F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"), "min", "max", "rows") \
-        .withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
-        .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    joined = df.join(q, df["city"].eqNullSafe(q["_city"]), "inner")
-    s = F.col("salary_rub")
-    whiskers = joined.groupBy(F.col("_city").alias("_wcity")).agg(
-        F.min(F.when(s >= F.col("_lo"), s)).alias("lower_whisker"),
-        F.max(F.when(s <= F.col("_hi"), s)).alias("upper_whisker"),
-        F.count_if((s < F.col("_lo")) | (s > F.col("_hi"))).alias("outliers"))
-    out = q.join(whiskers, F.col("_city").eqNullSafe(F.col("_wcity")), "inner")
-    return out.select(F.col("_city").alias("city"), "q1", "median", "q3", "min", "max", "lower_whisker", "upper_whisker",
-                      F.col("outliers").cast("bigint"), F.col("rows").cast("bigint"))
+    return _box(parsed_resumes(spark, root).where(F.col("salary_rub") < SALARY_CAP), "city", "salary_rub")
+
+
+def resume_box_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot statistics of age, experience and salary over all résumés, one row for each."""
+    names = ["age", "experience_months", "salary_rub"]
+    cells = F.array(*(F.struct(F.lit(c).alias("variable"), F.col(c).cast("double").alias("value")) for c in names))
+    boxes = _box(parsed_resumes(spark, root).select(F.inline(cells)), "variable", "value")
+    return spark.createDataFrame([(c,) for c in names], "variable string").join(boxes, "variable", "left").fillna(0, subset=["rows", "outliers"])
 
 
 def salary_pivot_age_education_job(spark: SparkSession, root: str) -> DataFrame:

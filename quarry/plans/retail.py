@@ -224,7 +224,7 @@ def retail_create_tables_job(spark: SparkSession, root: str, out: str | None = N
 
 
 def retail_primary_key_check_job(spark: SparkSession, root: str) -> DataFrame:
-    return primary_key_report(entity_tables(transactions(spark, root), customers(spark, root)))
+    return primary_key_report(entity_tables(transactions(spark, root).distinct(), customers(spark, root)))
 
 
 def retail_foreign_key_check_job(spark: SparkSession, root: str) -> DataFrame:

@@ -65,7 +65,7 @@ UNION ALL SELECT 'addresses', count(*) FROM addresses
 
 PRIMARY_KEY_VIOLATIONS = _ENTITIES + """
 SELECT * FROM (
-  SELECT 'transactions' AS entity, CAST(transaction_id AS VARCHAR) AS key_value, count(*) AS occurrences FROM tx GROUP BY transaction_id
+  SELECT 'transactions' AS entity, CAST(transaction_id AS VARCHAR) AS key_value, count(*) AS occurrences FROM (SELECT DISTINCT * FROM tx) GROUP BY transaction_id
   UNION ALL SELECT 'products', CAST(product_id AS VARCHAR), count(*) FROM products GROUP BY product_id
   UNION ALL SELECT 'customers', CAST(customer_id AS VARCHAR), count(*) FROM cust GROUP BY customer_id
   UNION ALL SELECT 'jobs', job_title, count(*) FROM jobs GROUP BY job_title

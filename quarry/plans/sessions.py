@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions import sessions as sf
 from quarry.operators import cleaning, profiling, quality
-from quarry.session import work_dir
-from quarry.sources.csv import read_csv_typed, write_csv
+from quarry.session import stored, work_dir
+from quarry.sources.csv import write_csv
 from quarry.sources.tables import read_table
 
 SEED = 42
@@ -49,7 +49,6 @@ FEATURE_SCHEMA = (
     "device_browser STRING, geo_country STRING, geo_city STRING, screen_area_coeff DOUBLE, is_mobile INT, "
     "visit_month INT, visit_hour INT, visit_weekday INT"
 )
-TRAINING_SCHEMA = FEATURE_SCHEMA + ", target INT"
 HIT_LABEL_COLUMNS = ["session_id", "event_category", "event_action"]
 
 
@@ -105,6 +104,10 @@ def screen_area(df: DataFrame):
 
 # ---------------------------------------------------------------- feature preparation
 
+RATE_COLUMNS = ["utm_source", "utm_medium", "utm_campaign", "utm_adcontent", "utm_keyword", "device_category", "device_os",
+                "device_brand", "device_browser", "geo_country", "geo_city"]
+
+
 @dataclass
 class SessionStats:
     """Statistics learned from a sessions batch, reusable for scoring another batch."""
@@ -130,9 +133,9 @@ def _repair_devices(raw: DataFrame, stats: SessionStats) -> DataFrame:
 
 
 def _fixed(df: DataFrame) -> DataFrame:
-    """Materialise a small fitted table once in the shared checkpoint folder, so every later
-    use reads it instead of re-deriving it from the sessions table."""
-    return df.checkpoint(eager=True)
+    """Write a small fitted table once, so that later uses read it instead of the sessions, and joins
+    are planned by its real size."""
+    return stored(df, "session-statistics")
 
 
 def fit_session_stats(raw: DataFrame) -> SessionStats:
@@ -204,10 +207,21 @@ def training_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_training_table_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Build the labelled training table, write it as CSV with a header, and return the written table."""
-    out = out or work_dir(spark, "session_training_table")
-    write_csv(training_table(spark, root), out)
-    return read_csv_typed(spark, out, TRAINING_SCHEMA)
+    """Build the labelled training table, write it as CSV with a header, and return the table."""
+    table = stored(training_table(spark, root), "session-training-table")
+    write_csv(table, out or work_dir(spark, "session_training_table"))
+    return table
+
+
+def conversion_rates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, conversions and their ratio for every value of each source, device and place column.
+
+    Values are counted in the tasks that read them, so a value that most sessions share costs no more."""
+    visits = label_sessions_job(spark, root).dropDuplicates(["session_id"])
+    cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.coalesce(c, F.lit("NaN")).alias("value")) for c in RATE_COLUMNS))
+    return (visits.select("target", F.inline(cells)).groupBy("column_name", "value")
+            .agg(F.count("*").alias("sessions"), F.sum("target").cast("bigint").alias("conversions"))
+            .withColumn("rate", F.col("conversions") / F.col("sessions")))
 
 
 def desktop_brand_overwrite_job(spark: SparkSession, root: str) -> DataFrame:
@@ -241,8 +255,8 @@ def screen_resolution_parse_job(spark: SparkSession, root: str) -> DataFrame:
 
 def screen_area_ratio_job(spark: SparkSession, root: str) -> DataFrame:
     raw = sessions(spark, root)
-    # One row per device category: materialised, its size is known before planning, so it is
-    # broadcast instead of shuffling every session to the task of its (very uneven) category.
+    # One row per device category. Read back from files, it is known to be small and is broadcast,
+    # where a join by shuffle would send every session to the task of its (very uneven) category.
     means = _fixed(cleaning.fit_group_means(raw, "device_category", screen_area(raw)))
     out = cleaning.ratio_to_group_mean(raw, means, "device_category", screen_area(raw), "screen_area_coeff")
     return out.select("session_id", "device_category", "screen_area_coeff")

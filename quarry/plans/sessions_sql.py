@@ -175,3 +175,22 @@ _REQUIRED = ["session_id", "visit_date", "visit_time", "visit_number", "utm_sour
 
 REQUIRED_COLUMNS_REPORT = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, TRUE AS present, count({c}) AS non_null FROM sessions" for c in _REQUIRED)
+
+CONVERSION_RATES = """
+WITH visits AS (
+  SELECT DISTINCT ON (session_id) *,
+    session_id IN (SELECT session_id FROM hits WHERE event_action IN ('chat established', 'mobile call', 'tap_on_phone_800',
+      'tap_on_phone_495', 'click_on_phone', 'sub_submit_success', 'greenday_sub_submit_success', 'request_success',
+      'sub_car_request_submit_click', 'sub_car_claim_submit_click', 'sub_callback_submit_click',
+      'greenday_sub_callback_submit_click', 'sub_custom_question_submit_click', 'form_request_call_sent')) AS converted
+  FROM sessions),
+cells AS (
+  SELECT converted, unnest(['utm_source', 'utm_medium', 'utm_campaign', 'utm_adcontent', 'utm_keyword', 'device_category',
+                            'device_os', 'device_brand', 'device_browser', 'geo_country', 'geo_city']) AS column_name,
+    unnest([utm_source, utm_medium, utm_campaign, utm_adcontent, utm_keyword, device_category,
+            device_os, device_brand, device_browser, geo_country, geo_city]) AS value
+  FROM visits)
+SELECT column_name, coalesce(value, 'NaN') AS value, count(*) AS sessions, count(*) FILTER (converted) AS conversions,
+  count(*) FILTER (converted) / count(*) AS rate
+FROM cells GROUP BY ALL
+"""

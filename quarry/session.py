@@ -74,6 +74,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/quarry-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there. A failure to find out is an error, not a no."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The DataFrame written as Parquet under the shared checkpoint folder and read back.
 

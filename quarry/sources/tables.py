@@ -54,6 +54,9 @@ SCHEMAS: dict[str, str] = {
         "row_id BIGINT, dataset STRING, split STRING, label INT, height INT, width INT, channels INT, "
         "pixels ARRAY<SMALLINT>"
     ),
+    "training_batches": (
+        "run_id BIGINT, dataset STRING, epoch INT, split STRING, batch INT, rows INT, loss DOUBLE, accuracy DOUBLE"
+    ),
 }
 
 

@@ -16,7 +16,6 @@ from quarry.streaming.tables import VersionedTable
 
 LABEL_SCHEMA = "session_id STRING, target INT, last_hit_date DATE"
 ACCURACY_SCHEMA = "part INT, answered BIGINT, correct BIGINT, accuracy DOUBLE"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_source(root: str, name: str) -> str:
@@ -76,8 +75,6 @@ def hits_stream_session_labels_job(spark: SparkSession, root: str, out: str | No
 
 def start_part_accuracy(spark: SparkSession, source: str, questions: DataFrame, table: VersionedTable,
                         checkpoint: str, max_files_per_trigger: int = 64) -> StreamingQuery:
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     log = (spark.readStream.schema(SCHEMAS["interactions"]).option("maxFilesPerTrigger", max_files_per_trigger)
            .parquet(source).select("row_id", "content_id", "content_type_id", "answered_correctly"))
     q = questions.select(F.col("question_id").alias("_qid"), F.col("part"))
@@ -88,10 +85,12 @@ def start_part_accuracy(spark: SparkSession, source: str, questions: DataFrame,
                                         F.count_if(F.col("answered_correctly") == 1).alias("correct"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # used twice below, and its state should be updated once
         changed = batch.select(F.col("part").cast("int"), F.col("answered").cast("bigint"), F.col("correct").cast("bigint"),
                                (F.col("correct") / F.col("answered")).cast("double").alias("accuracy"))
         kept = table.previous(batch_id).join(changed.select("part"), "part", "left_anti")
         table.write_version(kept.unionByName(changed), batch_id)
+        batch.unpersist()
 
     return (totals.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

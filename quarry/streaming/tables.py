@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import exists
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -23,10 +25,9 @@ class VersionedTable:
         return f"{self.path}/_commits"
 
     def latest_version(self, below: int | None = None) -> int | None:
-        try:
-            log = self.spark.read.schema("batch_id BIGINT").parquet(self._commits)
-        except Exception:
+        if not exists(self.spark, self._commits):
             return None
+        log = self.spark.read.schema("batch_id BIGINT").parquet(self._commits)
         if below is not None:
             log = log.where(F.col("batch_id") < below)
         return log.agg(F.max("batch_id")).first()[0]
