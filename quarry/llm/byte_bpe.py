@@ -24,8 +24,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, Stru
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Parts of texts whose ids a task remembers, and the longest that it remembers.
-KNOWN_PARTS, KNOWN_LENGTH = 1 << 19, 64
+#: Parts of texts whose ids a task remembers, the longest that it remembers, and pairs of tokens that it
+#: has a verdict on. Together they take about 60 MB at most.
+KNOWN_PARTS, KNOWN_LENGTH, KNOWN_PAIRS = 1 << 18, 64, 1 << 17
 
 
 def read_ranks(lines: list[str]) -> dict[bytes, int]:
@@ -43,9 +44,9 @@ class Encoder:
         for token, i in ranks.items():
             self.entries.add_word(token.decode("latin-1"), (i, len(token)))
         self.entries.make_automaton()
-        self.may_follow = lru_cache(1 << 18)(self._may_follow)
+        self.may_follow = lru_cache(KNOWN_PAIRS)(self._may_follow)
         self.edges: tuple[dict, dict] = ({}, {})
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
         self.uneven = regex.compile(r" \s|\s |\0").search
         self.cuts_at_spaces = pattern == SPLIT_PATTERN
 
@@ -103,24 +104,23 @@ class Encoder:
                 at -= taken.pop()[1]
         return [x[0] for x in taken]
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text.
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text, as 32-bit integers.
 
         Where no space stands beside other white space, each space begins a piece. Such a text is cut before
         its spaces first, and only parts that aren't known yet are split by the pattern.
         """
         parts = text.replace(" ", "\0 ").split("\0") if self.cuts_at_spaces and not self.uneven(text) else [text]
-        known, ids = self.known, []
-        for part in parts:
-            found = known.get(part)
-            if found is None:
-                found = [i for piece in self.split(part) for i in self.encode_piece(piece.encode())]
+        known = self.known
+        ids = list(map(known.get, parts))
+        for at, part in enumerate(parts):
+            if ids[at] is None:
+                ids[at] = np.array([i for piece in self.split(part) for i in self.encode_piece(piece.encode())], np.int32).tobytes()
                 if len(part) <= KNOWN_LENGTH:
                     if len(known) >= KNOWN_PARTS:
                         known.clear()
-                    known[part] = found
-            ids += found
-        return ids
+                    known[part] = ids[at]
+        return np.frombuffer(b"".join(ids), np.int32)
 
 
 def _vocabulary(df: DataFrame, path: str | None) -> dict[bytes, int]:
@@ -147,7 +147,7 @@ def encoded(docs: DataFrame, ranks_path: str | None = None, text: str = "text",
         shared.value["encoder"] = encoder
         for batch in batches:
             for rows in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                found = [np.array(encoder.encode(x or ""), np.int32) for x in rows.column(text).to_pylist()]
+                found = [encoder.encode(x or "") for x in rows.column(text).to_pylist()]
                 offsets = np.r_[0, np.cumsum([len(x) for x in found])].astype(np.int32)
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.ListArray.from_arrays(offsets, np.concatenate(found))], names=[*rows.schema.names, ids])
 

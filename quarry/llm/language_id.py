@@ -20,6 +20,8 @@ from quarry.llm.text_arrays import flat_bytes, pieces
 LONGEST = 4
 #: Strings are told apart by a hash of so many bits.
 HASH_BITS = 14
+#: Texts whose strings are marked at a time, 64 kB for each.
+MOST_ROWS = 256
 UNKNOWN = "und"
 #: Bytes that aren't letters count as a space, and A-Z as a-z. Bytes from 0x80 on belong to letters, mostly.
 LETTERS = np.full(256, 32, np.uint8)
@@ -65,7 +67,7 @@ def fit_languages(docs: DataFrame, labelled: DataFrame, per_language: int = 150,
     """
     def strings(batches):
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", rows=MOST_ROWS):
                 bits = np.packbits(present_strings(*flat_bytes(piece.column("text"))).astype(bool), axis=1)
                 yield pa.RecordBatch.from_arrays([piece.column("label"), piece.column("doc_id"), pa.array([x.tobytes() for x in bits], pa.binary())], names=["label", "doc_id", "bits"])
 
@@ -102,7 +104,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches):
         model = LanguageModel(**shared.value)
         for batch in batches:
-            for piece in pieces(batch, "text", 1 << 18):
+            for piece in pieces(batch, "text", 1 << 18, MOST_ROWS):
                 data, at = flat_bytes(piece.column("text"))
                 ascii_letter = np.r_[0, np.cumsum((LETTERS[data] != 32) & (data < 128))]
                 readable = ascii_letter[at[1:]] > ascii_letter[at[:-1]]

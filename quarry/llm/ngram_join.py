@@ -41,8 +41,10 @@ def _row_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[p
     """For each piece of text its rows, sorted n-gram hashes, their offsets and a fingerprint of each set."""
     for batch in batches:
         for piece in pieces(batch, "text", PIECE):
-            data, at = flat_bytes(piece.column("text"))
-            grams, first = shingle_sets(*word_hashes(LOWER[data], at), words)
+            # Hashing takes some 50 bytes for each byte of text, so it goes through the piece in smaller steps.
+            found = [shingle_sets(*word_hashes(LOWER[data], at), words) for data, at in (flat_bytes(x.column("text")) for x in pieces(piece, "text"))]
+            grams = np.concatenate([x for x, _ in found])
+            first = np.r_[0, np.cumsum(np.concatenate([np.diff(x) for _, x in found]))]
             sums = np.r_[np.uint64(0), np.cumsum(mix(grams), dtype=np.uint64)]
             sizes = np.diff(first).astype(np.uint64)
             yield piece, grams, first, mix(sums[first[1:]] - sums[first[:-1]] + mix(sizes)).view(np.int64)

@@ -56,13 +56,14 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def pieces(batch: pa.RecordBatch, text: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of whole rows with about ``limit`` bytes of text each."""
+def pieces(batch: pa.RecordBatch, text: str, limit: int = PIECE_BYTES, rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of at most ``rows`` whole rows with about ``limit`` bytes of text each."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     group = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
     starts = np.flatnonzero(np.diff(group, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(group)], strict=True):
-        yield batch.slice(start, end - start)
+        for first in range(start, end, rows):
+            yield batch.slice(first, min(rows, end - first))
 
 
 def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
