@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans import images, resumes
+from quarry.operators import profiling
+from quarry.plans import images, resumes, sessions
 
 
 def test_log_age_bounds(spark, small_root):
@@ -39,3 +40,11 @@ def test_images_with_distant_ids_get_their_own_draws(spark):
     rows = picture.withColumn("row_id", F.explode(F.array(F.lit(5).cast("long"), F.lit(5 + 2**31).cast("long"))))
     found = images.augment(rows, 1).collect()
     assert len(found) == 2 and found[0].pixels != found[1].pixels
+
+
+def test_approximate_distinct_counts(spark, small_root):
+    found = {(r.table_name, r.column_name): r.approx_distinct for r in sessions.session_distinct_profile_approx_job(spark, small_root).collect()}
+    for name, table in (("sessions", sessions.sessions(spark, small_root)), ("hits", sessions.hits(spark, small_root))):
+        for r in profiling.distinct_profile(table).collect():
+            assert found.pop((name, r.column_name)) == pytest.approx(r.distinct_values, rel=0.05), r.column_name
+    assert not found
