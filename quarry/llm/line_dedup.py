@@ -69,7 +69,7 @@ def segment_starts(length: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.
     return [(size * i + np.maximum(i - (parts - longer), 0), size + (i >= parts - longer)) for i in range(parts)]
 
 
-def _segments(edits: int, segment: int, blocks: int):
+def _segments(edits: int, shortest: int, blocks: int):
     """Rows (block, asks, segments, lines): indexed segments, and substrings that could match one.
 
     A line looks for lines of its own length and for shorter ones. Segment ``i`` of a line that is shorter
@@ -79,7 +79,7 @@ def _segments(edits: int, segment: int, blocks: int):
     def run(batches):
         for batch in batches:
             for piece in pieces(batch, "text"):
-                lines = Lines(piece.column("text"), (edits + 1) * segment)
+                lines = Lines(piece.column("text"), shortest)
                 once = np.unique(lines.hash, return_index=True)[1]
                 start, length, line = lines.start[once], lines.length[once], lines.hash[once]
                 found: dict[bool, list] = {False: [], True: []}
@@ -87,7 +87,7 @@ def _segments(edits: int, segment: int, blocks: int):
                     for i, (at, size) in enumerate(segment_starts(length - shorter, edits)):
                         label = mix((length - shorter).astype(np.uint64) * np.uint64(64) + np.uint64(i))
                         for move in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                            ok = (at + move >= 0) & (at + move + size <= length) & (length - shorter >= (edits + 1) * segment)
+                            ok = (at + move >= 0) & (at + move + size <= length) & (length - shorter >= shortest)
                             found[True].append((lines.stretch((start + at + move)[ok], size[ok]) ^ label[ok], line[ok]))
                         if not shorter:
                             found[False].append((lines.stretch(start + at, size) ^ label, line))
@@ -154,7 +154,7 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return distance <= edits
 
 
-def _texts(edits: int, segment: int, wanted: Broadcast):
+def _texts(shortest: int, wanted: Broadcast):
     """Rows (line, letters, pairs, characters) of the lines that the filter may contain.
 
     ``letters`` and ``pairs`` tell which kinds of letters and of neighbouring letters occur an odd number of
@@ -164,7 +164,7 @@ def _texts(edits: int, segment: int, wanted: Broadcast):
     def run(batches):
         for batch in batches:
             for piece in pieces(batch, "text"):
-                lines = Lines(piece.column("text"), (edits + 1) * segment)
+                lines = Lines(piece.column("text"), shortest)
                 hit = np.flatnonzero(may_contain(wanted.value, lines.hash))
                 start, end = lines.start[hit], (lines.start + lines.length)[hit]
                 letters, pairs = parities(lines.codes), parities(lines.codes[:-1].astype(np.uint64) << np.uint64(32) | lines.codes[1:])
@@ -186,18 +186,18 @@ def _links(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     return both.select("u", "v", "a", "b").mapInArrow(run, "u long, v long")
 
 
-def similar_lines(docs: DataFrame, edits: int = 2, segment: int = 20) -> DataFrame:
+def similar_lines(docs: DataFrame, edits: int = 2, shortest: int = 20) -> DataFrame:
     """Groups of differing lines that edits link: (node, root), hashes of lines, from the texts in ``docs``.
 
-    Lines need ``segment`` characters for each segment. Where many lines share a segment, all are compared
+    Lines under ``shortest`` characters are left out. Where many lines share a segment, all are compared
     with the first of them; after that only lines of differing groups still are with each other.
     """
     texts = docs.select("text").where("text is not null")
     blocks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
-    met = stored(texts.mapInArrow(_segments(edits, segment, blocks), "block long, asks boolean, segments array<long>, lines array<long>")
+    met = stored(texts.mapInArrow(_segments(edits, shortest, blocks), "block long, asks boolean, segments array<long>, lines array<long>")
                  .groupBy("block").applyInArrow(_meeting, "segment long, line long, asks boolean"), "shared-segments")
     wanted = docs.sparkSession.sparkContext.broadcast(filter_of(met.select("line").distinct()))
-    characters = stored(texts.mapInArrow(_texts(edits, segment, wanted), "line long, letters long, pairs long, characters string")
+    characters = stored(texts.mapInArrow(_texts(shortest, wanted), "line long, letters long, pairs long, characters string")
                         .groupBy("line").agg(*(F.first(c).alias(c) for c in ("letters", "pairs", "characters"))), "compared-lines")
     traits, characters = characters.drop("characters"), characters.select("line", "characters")
     indexed, asking = met.where("not asks").select("segment", F.col("line").alias("v")), met.where("asks").select("segment", F.col("line").alias("u"))
@@ -212,7 +212,7 @@ def similar_lines(docs: DataFrame, edits: int = 2, segment: int = 20) -> DataFra
     return connected_components(near.unionByName(_links(apart, characters, edits)))
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = 2, segment: int = 20, shortest: int = 20) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 20) -> DataFrame:
     """The rows with repeated lines removed from ``text``, and their numbers before and after.
 
     Takes ``doc_id`` and ``text`` and keeps all other columns; ``n_lines`` and ``n_removed`` are added, or
@@ -228,7 +228,7 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, segment: int = 20, s
     lines = stored(texts.mapInArrow(_occurrences(shortest), texts.select("doc_id", "key").schema.add("number", "long").add("line", "long")), "lines")
     place = F.struct("doc_id", "key", "number")
     firsts = lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    groups = similar_lines(docs, edits, segment)
+    groups = similar_lines(docs, edits, shortest)
     grouped = stored(firsts.join(groups, firsts.line == groups.node, "left").where("first <> last or root is not null")
                      .select("line", "first", F.coalesce("root", "line").alias("root")), "repeated-lines")
     stays = stored(grouped.groupBy("root").agg(F.min("first").alias("stays")), "first-lines")

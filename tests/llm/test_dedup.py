@@ -143,6 +143,16 @@ def test_repeated_lines(spark):
     assert found == {1: (rows[0][1], 3, 0), 2: ("short\nshort", 3, 1), 3: ("its own line of twenty characters", 2, 1), 4: (None, 0, 0), 5: ("", 1, 0), 6: ("", 1, 1)}
 
 
+def test_short_lines_with_small_differences_are_repeated(spark):
+    """Lines of 20 characters are compared by their edits like longer ones; those below, or 3 edits apart, stay."""
+    lines = ["Thanks, see you there", "Thanks see you there", "Thanks, see you here!", "Thinks so, see you there", "Read on, my friend.", "Read on my friend."]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {r.doc_id: r.n_removed for r in without_repeated_lines(docs).collect()}
+    near = [[j for j in range(i) if min(len(a), len(lines[j])) >= 20 and within_edits(a, lines[j], 2)] for i, a in enumerate(lines)]
+    assert near == [[], [0], [0], [], [], []]
+    assert found == {0: 0, 1: 1, 2: 1, 3: 0, 4: 0, 5: 0}
+
+
 def test_empty_tables(empty):
     for job in (similar_documents, exact_duplicates, without_repeats, without_repeated_lines):
         assert job(empty).count() == 0
