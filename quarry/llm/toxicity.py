@@ -6,26 +6,33 @@ is judged after four, and then after three, each counted by the number of differ
 Below that both classes share one model, counted over all documents. A rare expression therefore says
 little unless one class really uses it more. The difference of the two log-likelihoods per letter
 becomes a score on documents that the models haven't seen.
+
+The models learn from every labelled text, so they grow with the labels. They are computed as tables on the
+cluster, and scoring reads them in parts of bounded size.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.hash_filter import filter_of, may_contain
 from quarry.llm.labelled_sample import labelled_sample
 from quarry.llm.language_id import LETTERS
-from quarry.llm.text_arrays import flat_bytes, pieces
+from quarry.llm.text_arrays import flat_bytes, mix, pieces
+from quarry.session import stored
 
 #: Letters of the longest strings and of those that both classes share. A letter takes six bits: 0 is a
 #: space, 1 to 26 are a to z, and the bytes of other letters fall on the rest.
 LONGEST, SHARED, BITS = 6, 3, 6
 SYMBOLS = np.where(LETTERS < 128, LETTERS & 31, 27 + LETTERS % 37).astype(np.int64)
-#: Places of the table of each string length, by a hash. Two strings rarely meet in one.
-TABLE_BITS = 22
+#: Strings of a part of the models, about.
+PART_STRINGS = 1 << 22
 
 
 def letter_strings(data: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
@@ -56,93 +63,126 @@ def _counted(docs: DataFrame, size: int, by: list[str]) -> DataFrame:
     return texts.mapInArrow(count, docs.select(*by).schema.add("letters", "long").add("n", "long")).groupBy(*by, "letters").agg(F.sum("n").alias("n"))
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """What is taken off each count for strings that weren't seen: other amounts for 1, 2, and 3 or more.
+def _discounts(seen: list[int]) -> list[float]:
+    """What is taken off the counts 0, 1, 2, and 3 or more for strings that weren't seen.
 
     The amounts follow from how many strings were seen once to four times.
     """
-    once, twice, thrice, four = (max(int((counts == k).sum()), 1) for k in (1, 2, 3, 4))
+    once, twice, thrice, four = (max(n, 1) for n in seen)
     share = once / (once + 2 * twice)
-    amounts = np.array([0, 1 - 2 * share * twice / once, 2 - 3 * share * thrice / twice, 3 - 4 * share * four / thrice])
-    return np.clip(amounts, [0, 0.1, 0.1, 0.1], [0, 0.99, 1.9, 2.9])[np.minimum(counts, 3)]
+    amounts = [0, 1 - 2 * share * twice / once, 2 - 3 * share * thrice / twice, 3 - 4 * share * four / thrice]
+    return np.clip(amounts, [0, 0.1, 0.1, 0.1], [0, 0.99, 1.9, 2.9]).tolist()
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), default)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], default)
+def _last(size: int) -> Column:
+    return F.col("letters").bitwiseAND(F.lit((1 << BITS * size) - 1).cast("long"))
 
 
-def log_ratios(toxic: tuple[np.ndarray, np.ndarray], ordinary: tuple[np.ndarray, np.ndarray], shared: tuple[np.ndarray, np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each length above the shared one: the strings that either class has, and how much likelier
-    (as a logarithm) their last letter is in a toxic text after the letters before it.
+def log_ratios(counted: DataFrame, everywhere: DataFrame) -> DataFrame:
+    """Rows (size, letters, ratio) for each length above the shared one: the strings that either class has,
+    and how much likelier (as a logarithm) their last letter is in a toxic text after the letters before it.
 
-    Each argument is a sorted array of strings and their counts: the longest ones of both classes, and
-    the shared ones of all documents.
+    ``counted`` has the longest strings of both classes (label, letters, n), and ``everywhere`` the shared
+    ones of all documents (letters, n).
     """
-    counts = []
-    for strings, n in (toxic, ordinary):
-        by_size = {LONGEST: (strings, n)}
-        for size in range(LONGEST - 1, SHARED, -1):
-            by_size[size] = np.unique(by_size[size + 1][0] & ((1 << BITS * size) - 1), return_counts=True)
-        counts.append(by_size)
-    strings, n = shared
-    contexts, place = np.unique(strings >> BITS, return_inverse=True)
-    total = np.bincount(place, n, len(contexts))
-    lower = [(strings, (n + 0.01) / (total[place] + 0.64))] * 2
-    out = {}
+    counts = {LONGEST: stored(counted.groupBy("letters").agg(*(F.sum(F.when(F.col("label") == x, F.col("n")).otherwise(0)).alias(f"n{x}") for x in (0, 1))), "letter-strings")}
+    for size in range(LONGEST - 1, SHARED, -1):
+        counts[size] = stored(counts[size + 1].groupBy(_last(size).alias("letters")).agg(*(F.count_if(F.col(f"n{x}") > 0).alias(f"n{x}") for x in (0, 1))), "letter-strings")
+    before = F.shiftright("letters", BITS).alias("before")
+    totals = everywhere.groupBy(before).agg(F.sum("n").alias("total"))
+    chance = (F.col("n") + 0.01) / (F.col("total") + 0.64)
+    lower = everywhere.select("letters", "n", before).join(totals, "before").select(F.col("letters").alias("last"), chance.alias("back0"), chance.alias("back1"))
+    out = []
     for size in range(SHARED + 1, LONGEST + 1):
-        either = np.union1d(counts[0][size][0], counts[1][size][0])
-        chances = []
-        for by_size, (shorter, chance) in zip(counts, lower, strict=True):
-            own, n = by_size[size]
-            off = _discounts(n)
-            contexts, place = np.unique(own >> BITS, return_inverse=True)
-            total, left_over = (_look_up(contexts, np.bincount(place, x, len(contexts)), either >> BITS, 0.0) for x in (n, off))
-            back = _look_up(shorter, chance, either & ((1 << BITS * (size - 1)) - 1), 1e-6)
-            chances.append(np.where(total > 0, (_look_up(own, n - off, either, 0.0) + left_over * back) / np.maximum(total, 1), back))
-        lower = [(either, x) for x in chances]
-        out[size] = either, np.log(chances[0] / chances[1])
-    return out
+        seen = counts[size].agg(*(F.count_if(F.col(f"n{x}") == k) for x in (0, 1) for k in (1, 2, 3, 4))).first()
+        own = counts[size].select("*", before, _last(size - 1).alias("last"), *(
+            F.element_at(F.array(*map(F.lit, _discounts(seen[4 * x:4 * x + 4]))), F.least(F.col(f"n{x}"), F.lit(3)).cast("int") + 1).alias(f"off{x}") for x in (0, 1)))
+        totals = own.groupBy("before").agg(*(F.sum(f"{c}{x}").alias(f"{c}_all{x}") for c in ("n", "off") for x in (0, 1)))
+        chances = (F.when(F.col(f"n_all{x}") > 0, (F.col(f"n{x}") - F.col(f"off{x}") + F.col(f"off_all{x}") * F.col(f"back{x}")) / F.col(f"n_all{x}")).otherwise(F.col(f"back{x}")).alias(f"back{x}") for x in (0, 1))
+        lower = stored(own.join(totals, "before").join(lower, "last").select(F.col("letters").alias("last"), *chances), "letter-chances")
+        out.append(lower.select(F.lit(size).alias("size"), F.col("last").alias("letters"), F.log(F.col("back1") / F.col("back0")).alias("ratio")))
+    return reduce(DataFrame.unionByName, out)
+
+
+def _look_up(table: tuple[np.ndarray, np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """The ratio of each wanted string, NaN for one that the table (sorted strings, ratios) lacks."""
+    strings, ratios = table
+    if not len(strings):
+        return np.full(len(wanted), np.nan, np.float32)
+    at = np.minimum(np.searchsorted(strings, wanted), len(strings) - 1)
+    return np.where(strings[at] == wanted, ratios[at], np.float32(np.nan))
+
+
+def _part(strings: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the models that has a string and all shorter ones at its end."""
+    return (mix((strings & ((1 << BITS * (SHARED + 1)) - 1)).astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+
 
+def _parts(ratios: DataFrame) -> list[Broadcast]:
+    """The models' tables, by string length, for one part after the other. Only one at a time is held here."""
+    ratios = stored(ratios, "letter-ratios")
+    parts = ratios.count() // PART_STRINGS + 1
 
-def _places(strings: np.ndarray) -> np.ndarray:
-    return ((strings.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+    def numbered(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_part(batch.column("letters").to_numpy(), parts))], names=[*batch.schema.names, "part"])
+
+    split = ratios if parts == 1 else stored(ratios.mapInArrow(numbered, "size int, letters long, ratio double, part long"), "letter-ratio-parts")
+    out = []
+    for part in range(parts):
+        found = (split if parts == 1 else split.where(F.col("part") == part)).toArrow()
+        size, letters, ratio = (found.column(c).to_numpy() for c in ("size", "letters", "ratio"))
+        order = np.argsort(letters)
+        tables = {}
+        for k in range(SHARED + 1, LONGEST + 1):
+            own = order[size[order] == k]
+            tables[k] = letters[own], ratio[own].astype(np.float32)
+        out.append(ratios.sparkSession.sparkContext.broadcast(tables))
+    return out
 
 
-def _mean_ratios(tables: dict[int, np.ndarray], texts: pa.Array) -> np.ndarray:
-    """The difference of the two log-likelihoods per byte of each text, 0 for an empty one."""
+def _ratio_sums(tables: dict[int, tuple[np.ndarray, np.ndarray]], texts: pa.Array, part: int, parts: int) -> np.ndarray:
+    """The difference of each text's two log-likelihoods, as far as one part of the models tells it."""
     data, at = flat_bytes(texts)
     strings = letter_strings(data, at, LONGEST)
-    ratio = tables[LONGEST][_places(strings)]
+    if parts > 1:
+        inside = _part(strings, parts) == part
+        strings, at = strings[inside], np.r_[0, np.cumsum(inside)][at]
+    ratio = _look_up(tables[LONGEST], strings)
     for size in range(LONGEST - 1, SHARED, -1):
         unseen = np.flatnonzero(np.isnan(ratio))
-        ratio[unseen] = tables[size][_places(strings[unseen] & ((1 << BITS * size) - 1))]
+        ratio[unseen] = _look_up(tables[size], strings[unseen] & ((1 << BITS * size) - 1))
     sums = np.r_[0, np.cumsum(np.nan_to_num(ratio), dtype=np.float64)]
-    return (sums[at[1:]] - sums[at[:-1]]) / np.maximum(np.diff(at), 1)
+    return sums[at[1:]] - sums[at[:-1]]
+
 
+def _labelled_texts(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Rows (label, text) of all labelled documents. Texts of others are left out before the join."""
+    wanted = docs.sparkSession.sparkContext.broadcast(filter_of(labelled.select(F.xxhash64("doc_id").alias("id"))))
 
-def fit_toxicity(docs: DataFrame, labelled: DataFrame, per_class: int = 2500) -> dict:
-    """Learn from up to ``per_class`` texts of each label, 1 (toxic) and 0, in ``labelled`` (doc_id, label).
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(may_contain(wanted.value, batch.column("id").to_numpy())))
 
-    The letters of that bounded sample and of all documents are counted on the cluster. Here arrive the
-    different strings of the sample, and the short ones of all documents, of which there are 262,144 at
-    most. A fifth of the sample is kept back to turn ratios into scores.
+    texts = docs.where("text is not null").select("doc_id", "text", F.xxhash64("doc_id").alias("id"))
+    return texts.mapInArrow(run, texts.schema).join(labelled, "doc_id").select("label", "text")
+
+
+def fit_toxicity(docs: DataFrame, labelled: DataFrame, most_tested: int = 500) -> dict:
+    """Learn from the texts of both labels, 1 (toxic) and 0, in ``labelled`` (doc_id, label).
+
+    A fifth of the texts, but no more than ``most_tested`` of each label, is kept back to turn ratios into
+    scores. The models learn from all others.
     """
-    spark = docs.sparkSession
-    sample = labelled_sample(docs, labelled.where("label in (0, 1)"), per_class)
-    kept_back = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0
-    found = _counted(sample.where(~kept_back), LONGEST, ["label"]).toArrow().sort_by("letters")
-    label, letters, n = (found.column(x).to_numpy() for x in ("label", "letters", "n"))
-    everywhere = _counted(docs, SHARED, []).toArrow().sort_by("letters")
-    model = {"tables": {}, "slope": 0.0, "middle": 0.0}
-    if (label == 1).any() and (label == 0).any():
-        for size, (strings, ratios) in log_ratios(*((letters[label == x], n[label == x]) for x in (1, 0)), tuple(everywhere.column(x).to_numpy() for x in ("letters", "n"))).items():
-            model["tables"][size] = np.full(1 << TABLE_BITS, np.nan, np.float32)
-            model["tables"][size][_places(strings)] = ratios
-        tested = _with_ratio(sample.where(kept_back).select("label", "text"), spark.sparkContext.broadcast(model)).select("label", "ratio").toPandas()
-        model["slope"], model["middle"] = _logistic(tested["ratio"].to_numpy(), tested["label"].to_numpy() == 1)
+    labelled = labelled.where("label in (0, 1) and doc_id is not null").select("doc_id", "label").distinct()
+    tested = stored(labelled_sample(docs, labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0), most_tested), "tested-texts")
+    learned = stored(labelled.join(F.broadcast(tested.select("doc_id").distinct()), "doc_id", "left_anti"), "learned-labels")
+    counted = stored(_counted(_labelled_texts(docs, learned), LONGEST, ["label"]), "labelled-strings")
+    model = {"parts": [], "slope": 0.0, "middle": 0.0}
+    if counted.select("label").distinct().count() == 2:
+        model["parts"] = _parts(log_ratios(counted, stored(_counted(docs, SHARED, []), "shared-strings")))
+        rated = _with_ratio(tested.select("label", "text"), model["parts"]).select("label", "ratio").toPandas()
+        model["slope"], model["middle"] = _logistic(rated["ratio"].to_numpy(), rated["label"].to_numpy() == 1)
     return model
 
 
@@ -161,13 +201,22 @@ def _logistic(values: np.ndarray, known: np.ndarray) -> tuple[float, float]:
     return float(fit[0] / scale), float(centre - fit[1] * scale / fit[0]) if fit[0] else 0.0
 
 
-def _with_ratio(docs: DataFrame, model: Broadcast) -> DataFrame:
+def _with_ratio(docs: DataFrame, parts: list[Broadcast]) -> DataFrame:
+    """The rows with ``ratio``, the difference of the two log-likelihoods per byte, 0 for an empty text."""
     def run(batches):
-        tables = model.value["tables"]
         for batch in batches:
-            for piece in pieces(batch, "text"):
-                ratio = _mean_ratios(tables, piece.column("text")) if tables else np.zeros(piece.num_rows)
-                yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(ratio)], names=[*piece.schema.names, "ratio"])
+            cut = list(pieces(batch, "text"))
+            sums = [np.zeros(x.num_rows) for x in cut]
+            for k, part in enumerate(parts):
+                tables = part.value
+                for piece, own in zip(cut, sums, strict=True):
+                    own += _ratio_sums(tables, piece.column("text"), k, len(parts))
+                if len(parts) > 1:
+                    # A worker keeps what it has read of a broadcast; here only one part may stay in memory.
+                    del tables, part._value
+            for piece, own in zip(cut, sums, strict=True):
+                size = np.maximum(np.diff(flat_bytes(piece.column("text"))[1]), 1)
+                yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(own / size)], names=[*piece.schema.names, "ratio"])
 
     docs = docs.drop("ratio")
     return docs.mapInArrow(run, docs.select("*").schema.add("ratio", "double"))
@@ -180,6 +229,6 @@ def with_toxicity(docs: DataFrame, model: dict) -> DataFrame:
     to learn from, all get 0.5 and nothing is predicted to be toxic. Columns named ``score``, ``predicted``
     or ``ratio`` are replaced.
     """
-    rated = _with_ratio(docs.drop("score", "predicted"), docs.sparkSession.sparkContext.broadcast(model))
+    rated = _with_ratio(docs.drop("score", "predicted"), model["parts"])
     score = 1 / (1 + F.exp(F.lit(-model["slope"]) * (F.col("ratio") - model["middle"])))
-    return rated.withColumn("score", score).drop("ratio").withColumn("predicted", F.when((F.col("score") >= 0.5) & F.lit(bool(model["tables"])), 1).otherwise(0))
+    return rated.withColumn("score", score).drop("ratio").withColumn("predicted", F.when((F.col("score") >= 0.5) & F.lit(bool(model["parts"])), 1).otherwise(0))

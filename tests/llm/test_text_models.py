@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from quarry.llm import toxicity
 from quarry.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, decoded, encoded, read_ranks
 from quarry.llm.importance_sample import importance_sample
 from quarry.llm.language_id import fit_languages, with_language
@@ -94,6 +95,21 @@ def test_toxicity_of_held_out_texts(spark):
     assert {r.predicted for r in with_toxicity(docs, fit_toxicity(docs, docs.limit(0).select("doc_id", F.col("toxic").alias("label")))).collect()} == {0}
 
 
+def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch):
+    """A rare expression counts however many other labelled texts there are, and whatever the models' parts."""
+    rows = [(i, "they rest on the stones " * 3 + ("zonkhead " if i % 2 else "") + ("thest " * 3 if i == 11 else ""), i % 2) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int").repartition(4)
+    asked = spark.createDataFrame([(1, "thest"), (2, "they rest on the stones"), (3, None)], "doc_id long, text string")
+    scores = []
+    for strings in (1 << 20, 50):
+        monkeypatch.setattr(toxicity, "PART_STRINGS", strings)
+        model = fit_toxicity(docs, docs.select("doc_id", "label"))
+        scores.append([r.ratio for r in toxicity._with_ratio(asked, model["parts"]).orderBy("doc_id").collect()])
+    assert len(model["parts"]) > 1
+    assert scores[0] == pytest.approx(scores[1], abs=1e-6)
+    assert scores[0][0] > 0.5 > scores[0][1] and scores[0][2] == 0
+
+
 def test_importance_sample_prefers_good_documents(spark):
     rng = random.Random(8)
     good, bad = [f"w{i}" for i in range(50)], [f"z{i}!!" for i in range(50)]
