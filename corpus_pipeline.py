@@ -18,9 +18,15 @@ from quarry.session import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that ``lang`` names. Texts without letters, null ones included, go."""
+    """Documents with text in some language, a null ``lang`` filled by what the others teach.
+
+    Texts without letters, null ones included, go. Without any ``lang`` to learn from, it stays null.
+    """
     model = fit_languages(docs, docs.select("doc_id", F.col("lang").alias("label")))
-    return with_language(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = with_language(docs, model).where(F.col("lang_pred") != UNKNOWN)
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

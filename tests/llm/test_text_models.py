@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language
 from quarry.llm import toxicity
 from quarry.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, decoded, encoded, read_ranks
 from quarry.llm.importance_sample import importance_sample
@@ -78,6 +79,16 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in with_language(docs, none).collect()} == {"und"}
 
 
+def test_pipeline_fills_and_needs_no_language(spark):
+    rows = [(i, text, lang if i % 4 else None) for i, text, lang in language_texts()] + [(900, "123 !!", "en"), (901, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in known_language(spark, docs, "").collect()}
+    assert found.keys() == {i for i, _, _ in language_texts()}
+    assert np.mean([found[i] == lang for i, _, lang in language_texts() if i % 4 == 0]) > 0.95
+    unlabelled = known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "").collect()
+    assert {r.doc_id for r in unlabelled} == found.keys() and {r.lang for r in unlabelled} == {None}
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(7)
     rows = []
