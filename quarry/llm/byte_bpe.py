@@ -123,7 +123,7 @@ class Encoder:
         return np.frombuffer(b"".join(ids), np.int32)
 
 
-def _vocabulary(df: DataFrame, path: str | None) -> dict[bytes, int]:
+def vocabulary(df: DataFrame, path: str | None) -> dict[bytes, int]:
     """The ranks in the file, which any store that Spark reads can hold; by default that in TOKENIZER_DIR."""
     if path is None:
         with open(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)) as file:
@@ -138,7 +138,7 @@ def encoded(docs: DataFrame, ranks_path: str | None = None, text: str = "text",
     Special tokens' strings are ordinary text. A column that is already named ``ids`` is replaced.
     """
     # The vocabulary is a file of fixed size, about a megabyte, and goes to the executors once.
-    shared = docs.sparkSession.sparkContext.broadcast({"ranks": _vocabulary(docs, ranks_path)})
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": vocabulary(docs, ranks_path)})
     docs = docs.drop(ids)
 
     def run(batches):
@@ -156,7 +156,7 @@ def encoded(docs: DataFrame, ranks_path: str | None = None, text: str = "text",
 
 def decoded(docs: DataFrame, ranks_path: str | None = None, ids: str = "ids", data: str = "decoded") -> DataFrame:
     """The rows with a binary column ``decoded`` of the bytes that the token ids stand for; null ids give none."""
-    ranks = _vocabulary(docs, ranks_path)
+    ranks = vocabulary(docs, ranks_path)
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, i in ranks.items():
         tokens[i] = token

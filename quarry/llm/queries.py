@@ -13,6 +13,7 @@ from quarry.llm.line_dedup import without_repeated_lines
 from quarry.llm.nearest import nearest
 from quarry.llm.ngram_join import similar_documents
 from quarry.llm.repeated_text import without_repeats
+from quarry.llm.secrets import with_secrets
 from quarry.llm.source_mix import mixed_sources
 from quarry.llm.toxicity import fit_toxicity, with_toxicity
 
@@ -81,3 +82,18 @@ def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
 def good_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """A draw of the documents that resemble those labelled as good."""
     return importance_sample(_table(spark, root, "documents"), _table(spark, root, "labels").select("doc_id", F.col("quality").alias("label")))
+
+
+def secrets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds secrets: counts by kind, and all spans as text."""
+    found = with_secrets(_table(spark, root, "documents").select("doc_id", "text")).drop("text")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    base = F.filter("secrets", lambda x: x["kind"] != "random")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(base), 256).alias("base_sha256"),
+                        joined(F.col("secrets")).alias("spans"), count("random"))
