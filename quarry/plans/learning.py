@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.models import answers
 from quarry.operators import enrich, profiling
-from quarry.session import work_dir
+from quarry.operators.history import time_slices, with_earlier_totals
+from quarry.session import stored, work_dir
 from quarry.sources.tables import read_table
 
 
@@ -52,6 +54,28 @@ def part_accuracy(log: DataFrame, questions_df: DataFrame, digits: int | None =
     return out.withColumn("accuracy", ratio.cast("double"))
 
 
+def answer_history(log: DataFrame, questions_df: DataFrame, lectures_df: DataFrame) -> DataFrame:
+    """Every answered question, once for each row_id, with what its user had done at strictly earlier times.
+
+    Adds part, earlier_answers and earlier_correct, the same within the question's part (part_answers,
+    part_correct), and watched_before: 1 if a lecture of that part was watched earlier, else 0. The last
+    three are null for unknown questions."""
+    parts = enrich.question_parts(log.dropDuplicates(["row_id"]), questions_df)
+    lecture = lectures_df.select(F.col("lecture_id").alias("_lid"), F.col("part").alias("_lpart"))
+    is_question = F.col("content_type_id") == 0
+    events = parts.join(lecture, ~is_question & (F.col("content_id") == F.col("_lid")), "left").select(
+        *log.columns, F.when(is_question, F.col("part")).otherwise(F.col("_lpart")).alias("part"))
+    asked, correct = is_question.cast("int"), (is_question & (F.col("answered_correctly") == 1)).cast("int")
+    slices = time_slices(events, "user_id", "timestamp")
+    by_user = with_earlier_totals(slices, ["user_id"], "timestamp", {"earlier_answers": asked, "earlier_correct": correct})
+    by_part = with_earlier_totals(by_user, ["user_id", "part"], "timestamp",
+                                  {"part_answers": asked, "part_correct": correct, "watched_before": (~is_question).cast("int")})
+    known = F.col("part").isNotNull()
+    return by_part.where(is_question).drop("_slice").withColumns({
+        "part_answers": F.when(known, F.col("part_answers")), "part_correct": F.when(known, F.col("part_correct")),
+        "watched_before": F.when(known, (F.col("watched_before") > 0).cast("int"))})
+
+
 # ---------------------------------------------------------------- jobs
 
 def learning_log_enrichment_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -113,3 +137,24 @@ def correctness_correlations_job(spark: SparkSession, root: str) -> DataFrame:
 def question_part_histogram_job(spark: SparkSession, root: str) -> DataFrame:
     log = interactions(spark, root, ["row_id", "content_id", "content_type_id"])
     return profiling.equal_width_histogram(known_question_rows(log, questions(spark, root)), "part", 14)
+
+
+def answer_history_features_job(spark: SparkSession, root: str) -> DataFrame:
+    """What each user had answered and watched before every question, so that a model learns nothing from the future."""
+    log = interactions(spark, root, ["row_id", "timestamp", "user_id", "content_id", "content_type_id", "answered_correctly"])
+    return answer_history(log, questions(spark, root), lectures(spark, root)).select(
+        "row_id", "user_id", "part", "earlier_answers", "earlier_correct", "part_answers", "part_correct", "watched_before")
+
+
+def answer_correctness_model_job(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """The chance of a correct answer for the last fifth of each user's answers, learned from the others.
+
+    The model is saved under ``model_dir``, with the held-out ROC-AUC beside it in ``quality``."""
+    model_dir = model_dir or work_dir(spark, "answer_model")
+    history = answer_history(interactions(spark, root), questions(spark, root), lectures(spark, root))
+    rows = stored(answers.last_answers(history), "answers-with-history")
+    model = answers.fit_answers(rows.where("not held_out"))
+    model.save(model_dir)
+    scored = stored(model.probability(rows.where("held_out")), "scored-answers")
+    answers.held_out_auc(scored).write.mode("overwrite").parquet(f"{model_dir}/quality")
+    return scored.select("row_id", "user_id", "probability")

@@ -79,3 +79,17 @@ SELECT p.*,
             WHEN EXISTS (SELECT 1 FROM up WHERE up.user_id = p.user_id AND up.part = p.part) THEN 1 ELSE 0 END AS watched_lecture
 FROM p
 """
+
+ANSWER_HISTORY = """
+WITH once AS (SELECT DISTINCT row_id, timestamp, user_id, content_id, content_type_id, answered_correctly FROM interactions),
+e AS (SELECT o.*, CASE WHEN o.content_type_id = 0 THEN q.part ELSE l.part END AS part
+      FROM once o LEFT JOIN questions q ON o.content_type_id = 0 AND o.content_id = q.question_id
+      LEFT JOIN lectures l ON o.content_type_id = 1 AND o.content_id = l.lecture_id)
+SELECT a.row_id, a.user_id, a.part, count(*) FILTER (b.content_type_id = 0) AS earlier_answers,
+       count(*) FILTER (b.content_type_id = 0 AND b.answered_correctly = 1) AS earlier_correct,
+       CASE WHEN a.part IS NOT NULL THEN count(*) FILTER (b.content_type_id = 0 AND b.part = a.part) END AS part_answers,
+       CASE WHEN a.part IS NOT NULL THEN count(*) FILTER (b.content_type_id = 0 AND b.part = a.part AND b.answered_correctly = 1) END AS part_correct,
+       CASE WHEN a.part IS NOT NULL THEN CAST(count(*) FILTER (b.content_type_id = 1 AND b.part = a.part) > 0 AS INTEGER) END AS watched_before
+FROM e a LEFT JOIN e b ON a.user_id = b.user_id AND b.timestamp < a.timestamp
+WHERE a.content_type_id = 0 GROUP BY a.row_id, a.user_id, a.part
+"""

@@ -8,15 +8,31 @@ from pyspark.sql import functions as F
 
 from quarry.models import conversion as model
 from quarry.plans import images, resumes, sessions, sessions_sql
-from quarry.sources.csv import read_csv_typed, write_csv
+from quarry.sources.csv import read_csv, read_csv_typed, write_csv
 from quarry.streaming.tables import VersionedTable
 from tests.compare import assert_same_rows
 
 
 def test_csv_keeps_every_text(spark, tmp_path):
-    rows = [(1, "  edge spaces "), (2, "two\nlines, \"quoted\""), (3, ""), (4, None), (5, "a\\b"), (6, "\ttab"), (7, '"')]
+    texts = ["  edge spaces ", 'two\nlines, "quoted"', "", None, "a\\b", "\ttab", '"', "\\N", "\\\\N", "\\n", "\\\n\\", "\r\n", "#", "ends in \\", "null", '""', "é\u2028x\x85"]
+    rows = list(enumerate(texts))
     write_csv(spark.createDataFrame(rows, "id int, text string"), str(tmp_path / "t"))
     assert sorted(map(tuple, read_csv_typed(spark, str(tmp_path / "t"), "id int, text string").collect())) == rows
+    inferred = read_csv(spark, str(tmp_path / "t"))
+    assert inferred.schema["id"].dataType.typeName() == "integer" and sorted(map(tuple, inferred.collect())) == rows
+
+
+def test_several_tasks_read_one_csv_file(spark, tmp_path):
+    rows = spark.range(20_000).select("id", F.concat(F.lit("line\nbreak "), "id").alias("text"))
+    write_csv(rows.coalesce(1), str(tmp_path / "t"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        found = read_csv_typed(spark, str(tmp_path / "t"), "id long, text string")
+        assert found.select(F.spark_partition_id()).distinct().count() > 2
+        assert found.exceptAll(rows).count() == 0 and found.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_unreadable_commit_log_is_an_error(spark, tmp_path):
