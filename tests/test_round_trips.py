@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.models import conversion as model
+from quarry.models.boosting import BoostParams
 from quarry.plans import images, resumes, sessions, sessions_sql
 from quarry.sources.csv import read_csv, read_csv_typed, write_csv
 from quarry.streaming.tables import VersionedTable
@@ -67,8 +68,8 @@ def test_boosting_goes_on_while_validation_improves(spark):
                                     *(F.lit("a").alias(c) for c in model.CATEGORICAL))
     signal = F.col("visit_number") + F.col("visit_hour") + F.col("visit_month") + F.pmod(F.xxhash64("id", F.lit("noise")), F.lit(60))
     rows = rows.withColumn("target", (signal > 230).cast("int")).withColumn("held", F.pmod(F.xxhash64("id"), F.lit(4)) == 0)
-    fitted = model.fit_classifier(rows, "held", model.BoostParams(first_iter=2, max_iter=8, max_depth=2))
-    one = model.fit_classifier(rows, "held", model.BoostParams(first_iter=1, max_iter=1, max_depth=2))
+    fitted = model.fit_classifier(rows, "held", BoostParams(first_trees=2, trees_at_once=3, max_iter=8, max_depth=2))
+    one = model.fit_classifier(rows, "held", BoostParams(max_iter=1, max_depth=2))
     auc = [model.roc_auc(model.positive_probability(x, rows.where("held")), "target", "p1").first()[0] for x in (one, fitted)]
     assert fitted.stages[-1].getNumTrees > 1 and auc[1] > auc[0]
 
