@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -23,7 +23,7 @@ from quarry.session import stored
 BASE = np.uint64(0xD6E8FEB86659FD93)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 #: Text bytes whose segments make one block.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def parities(values: np.ndarray) -> np.ndarray:
@@ -222,9 +222,10 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 20)
     characters are left alone. A null text stays null and has no lines. Rows that repeat doc_id and text
     count as one document and stay alike.
     """
-    docs = docs.drop("n_lines", "n_removed")
-    keyed = docs.withColumn("line_key", F.xxhash64("doc_id", "text"))
-    texts = keyed.select("doc_id", "text", F.col("line_key").alias("key")).where("text is not null")
+    columns = [x for x in docs.columns if x not in ("n_lines", "n_removed")]
+    # The other columns travel as one, so that none of their names can clash.
+    keyed = docs.select("text", F.struct(*columns).alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    texts = keyed.select("row.doc_id", "text", "key").where("text is not null")
     lines = stored(texts.mapInArrow(_occurrences(shortest), texts.select("doc_id", "key").schema.add("number", "long").add("line", "long")), "lines")
     place = F.struct("doc_id", "key", "number")
     firsts = lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -233,10 +234,15 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 20)
                      .select("line", "first", F.coalesce("root", "line").alias("root")), "repeated-lines")
     stays = stored(grouped.groupBy("root").agg(F.min("first").alias("stays")), "first-lines")
     stays = stored(grouped.join(stays, "root").select("line", "stays"), "staying-lines")
-    gone = stored(lines.join(stays, "line").where(place != F.col("stays")).groupBy(F.col("key").alias("line_key"))
+    gone = stored(lines.join(stays, "line").where(place != F.col("stays")).groupBy("key")
                   .agg(F.collect_set("number").alias("gone")), "removed-lines")
-    all_lines = F.split("text", "\n")
-    kept = F.filter(all_lines, lambda x, i: ~F.array_contains("gone", i.cast("long")))
-    return keyed.join(gone, "line_key", "left").select(
-        *(F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else keyed[c] for c in docs.columns),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(all_lines)).cast("long").alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"))
+
+    def kept(parts: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0).cast("long"), F.size(parts).cast("long") - 1), "gone")
+        return F.array_join(F.transform(numbers, lambda i: F.get(parts, i.cast("int"))), "\n")
+
+    # Lines are split once, outside the function that picks each of them.
+    cut = F.get(F.transform(F.array(F.split("text", "\n")), kept), F.lit(0))
+    return keyed.join(gone, "key", "left").select(
+        *(F.when(F.col("gone").isNull(), F.col("text")).otherwise(cut).alias("text") if c == "text" else F.col("row").getField(c).alias(c) for c in columns),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).cast("long").alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"))

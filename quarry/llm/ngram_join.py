@@ -4,7 +4,8 @@ The join is a product of the sparse document by n-gram table with its own transp
 
 1. Column blocks, each a range of n-gram hashes, find which n-grams several different texts share,
    and in how many. A text can only reach the threshold when it shares enough of its own n-grams,
-   which leaves few rows for the next step.
+   which leaves few rows for the next step. A first look at only the n-grams with the smallest hashes, about
+   three in eight, rules out most texts, so that the others alone send all of theirs.
 2. The rarest n-grams of each remaining row, as many as the threshold demands, tie rows that could
    match into clusters.
 3. Row blocks within each cluster accumulate overlap counts and drop pairs below the bound that
@@ -20,10 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
+from quarry.llm.hash_filter import filter_of, may_contain
 from quarry.llm.text_arrays import LOWER, flat_bytes, mix, pieces, shingle_sets, word_hashes
 from quarry.session import stored
 
@@ -64,14 +67,35 @@ def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.BinaryArray.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _to_column_blocks(words: int, blocks: int):
-    """Rows (block, common, grams, classes, sizes): the entries of one piece of text in one column block."""
+def least_shared(size: int, percent: int) -> int:
+    """How many of its n-grams a set must share with any other to be ``percent`` % similar."""
+    return -(-percent * size // 100)
+
+
+def first_look(size: int, percent: int) -> tuple[int, int]:
+    """How many of a set's n-grams, by their hashes, the first look takes, and how many of them it must share there.
+
+    If two sets share enough n-grams, the first k of these come within the first size - least_shared + k of either set.
+    The smallest set that can be similar sets k.
+    """
+    return size - least_shared(size, percent) + size // 8 + 1, least_shared(size, percent) // 8 + 1
+
+
+def _to_column_blocks(words: int, blocks: int, percent: int, wanted: Broadcast | None = None):
+    """Rows (block, common, grams, classes, sizes): the entries of one piece of text in one column block.
+
+    Without a filter of wanted texts, these are the entries of the first look."""
     def run(batches):
         for _, grams, first, text_class in _row_sets(batches, words):
             sizes = np.diff(first).astype(np.int32)
             once = np.zeros(len(sizes), bool)
             once[np.unique(text_class, return_index=True)[1]] = True
+            if wanted is not None:
+                once &= may_contain(wanted.value, text_class)
             keep = np.repeat(once, sizes)
+            if wanted is None:
+                looked_at = np.array([first_look(x, percent)[0] for x in sizes.tolist()], np.int64)
+                keep &= np.arange(len(grams)) - np.repeat(first[:-1], sizes) < np.repeat(looked_at, sizes)
             grams, row = grams[keep], np.repeat(np.arange(len(sizes)), sizes)[keep]
             found, place, count = np.unique(grams, return_index=True, return_counts=True)
             marks, found = place[count >= COMMON], found[count >= COMMON]
@@ -136,9 +160,17 @@ def _shared(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return grams, classes, sizes, ranks
 
 
-def least_shared(size: int, percent: int) -> int:
-    """How many of its n-grams a set must share with any other to be ``percent`` % similar."""
-    return -(-percent * size // 100)
+def _possible(percent: int):
+    """The texts that share enough n-grams in the first look."""
+    def run(table: pa.Table) -> pa.Table:
+        grams, classes, sizes = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("grams", np.uint64), ("classes", np.int64), ("sizes", np.int32)))
+        order = np.lexsort((grams, classes))
+        grams, classes, sizes = grams[order], classes[order], sizes[order]
+        once = np.r_[True, (classes[1:] != classes[:-1]) | (grams[1:] != grams[:-1])][:len(order)]
+        found, place, count = np.unique(classes[once], return_index=True, return_counts=True)
+        least = np.array([first_look(x, percent)[1] for x in sizes[once][place].tolist()], np.int64)
+        return pa.table({"text_class": found[count >= least]})
+    return run
 
 
 def _candidates(percent: int):
@@ -222,8 +254,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     blocks = size // BLOCK_BYTES + 1
     rows = stored(texts.mapInArrow(_fingerprints(words), texts.select("doc_id").schema.add("n_shingles", "long").add("text_class", "long")), "ngram-sets")
 
-    shared = (texts.mapInArrow(_to_column_blocks(words, blocks), "block long, common boolean, grams binary, classes binary, sizes binary")
-              .groupBy("block").applyInArrow(_shared_in_block(blocks), "part long, grams binary, classes binary, sizes binary, ranks binary"))
+    def shared_ngrams(wanted: Broadcast | None) -> DataFrame:
+        return (texts.mapInArrow(_to_column_blocks(words, blocks, percent, wanted), "block long, common boolean, grams binary, classes binary, sizes binary")
+                .groupBy("block").applyInArrow(_shared_in_block(blocks), "part long, grams binary, classes binary, sizes binary, ranks binary"))
+
+    possible = stored(shared_ngrams(None).groupBy("part").applyInArrow(_possible(percent), "text_class long"), "ngram-possible")
+    shared = shared_ngrams(docs.sparkSession.sparkContext.broadcast(filter_of(possible)))
     candidates = stored(shared.groupBy("part").applyInArrow(_candidates(percent), "text_class long, size int, keys array<long>, grams array<long>"), "ngram-candidates")
 
     keys = candidates.select("text_class", F.explode("keys").alias("key"))

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ PIECE = 1 << 19
 #: Anchors are hashed over this part of the wanted length.
 ANCHOR_PART = 0.32
 #: Text bytes whose anchors make one block, and stretches that enter the sorted arrays at a time.
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 16 << 20
 BATCH_ROWS = 4096
 
 
@@ -98,19 +99,24 @@ def _numbers(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def _all_anchors(length: int, blocks: int):
-    """Rows (block, keys, firsts, counts, shorts, stretches): the anchors of a piece of text in a block of hashes."""
+    """Rows (block, known, keys, firsts, counts, shorts, stretches): the anchors of a piece of text in a block of hashes.
+
+    Of equal stretches in the piece one stands for all. Each of them is known to recur, and goes to a block that
+    its text decides, so a passage that very many texts share doesn't meet in one task."""
     def run(batches):
         for batch in batches:
             for piece in pieces(batch, "text", PIECE):
                 found = anchors(*flat_bytes(piece.column("text")), length)
-                block = (mix(found["short"]) % np.uint64(blocks)).astype(np.int64)
-                order = np.argsort(block, kind="stable")
-                block = block[order]
-                cuts = np.r_[np.flatnonzero(np.diff(block, prepend=-1)), len(block)]
                 columns = [_numbers(piece)[found["row"]], found["first"], found["count"], found["short"].view(np.int64), found["stretch"].view(np.int64)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(block[cuts[:-1]]), *(pa.ListArray.from_arrays(cuts.astype(np.int32), x[order]) for x in columns)],
-                    names=["block", "keys", "firsts", "counts", "shorts", "stretches"])
+                _, one, same, times = np.unique(mix(found["stretch"] ^ found["short"]), return_index=True, return_inverse=True, return_counts=True)
+                for known, part, spread in ((False, one, found["short"]), (True, np.flatnonzero(times[same] > 1), columns[0].view(np.uint64))):
+                    block = (mix(spread[part]) % np.uint64(blocks)).astype(np.int64)
+                    order = np.argsort(block, kind="stable")
+                    part, block = part[order], block[order]
+                    cuts = np.r_[np.flatnonzero(np.diff(block, prepend=-1)), len(block)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(block[cuts[:-1]]), pa.array(np.full(len(cuts) - 1, known)), *(pa.ListArray.from_arrays(cuts.astype(np.int32), x[part]) for x in columns)],
+                        names=["block", "known", "keys", "firsts", "counts", "shorts", "stretches"])
     return run
 
 
@@ -119,20 +125,25 @@ def _meet(length: int):
 
     One stretch stands for all that are equal to it. ``ask`` is the hash by which step 2 finds it again.
     """
+    def read(table: pa.Table) -> list[np.ndarray]:
+        return [np.concatenate([np.zeros(0, np.int64), *(x.values.to_numpy() for x in table.column(c))]) for c in ("keys", "firsts", "counts", "shorts", "stretches")]
+
     def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        key, first, count, short, stretch = (np.concatenate([x.values.to_numpy() for x in table.column(c)]) for c in ("keys", "firsts", "counts", "shorts", "stretches"))
+        key, first, count, *_ = read(table.filter(table.column("known")))
+        known = pa.table({"key": key, "first": first, "end": first + count - 1 + length, "repeats": np.ones(len(key), bool), "ask": pa.nulls(len(key), pa.int64())})
+        key, first, count, short, stretch = read(table.filter(pc.invert(table.column("known"))))
         order = np.lexsort((stretch, short))
         key, first, count, short, stretch = (x[order] for x in (key, first, count, short, stretch))
-        new_short = np.r_[True, short[1:] != short[:-1]]
-        new = new_short | np.r_[True, stretch[1:] != stretch[:-1]]
+        new_short = np.r_[True, short[1:] != short[:-1]][:len(short)]
+        new = new_short | np.r_[True, stretch[1:] != stretch[:-1]][:len(short)]
         group = np.cumsum(new) - 1
         recurs = np.bincount(group)[group] > 1
         group = np.cumsum(new_short) - 1
         look = new & (np.bincount(group, new)[group] > 1)
         out = recurs | look
-        return pa.table({"key": key[out], "first": first[out], "end": (first + count - 1 + length)[out], "repeats": recurs[out],
-                         "ask": pa.array(request(key, first).view(np.int64)[out], mask=~look[out])})
+        met = pa.table({"key": key[out], "first": first[out], "end": (first + count - 1 + length)[out], "repeats": recurs[out],
+                        "ask": pa.array(request(key, first).view(np.int64)[out], mask=~look[out])})
+        return pa.concat_tables([known, met])
     return run
 
 
@@ -247,7 +258,7 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     blocks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
     source = texts.where(F.octet_length("text") >= length).select("key", "text")
     lists = ", ".join(f"{x} array<long>" for x in ("keys", "firsts", "counts", "shorts", "stretches"))
-    met = stored(source.mapInArrow(_all_anchors(length, blocks), f"block long, {lists}").groupBy("block")
+    met = stored(source.mapInArrow(_all_anchors(length, blocks), f"block long, known boolean, {lists}").groupBy("block")
                  .applyInArrow(_meet(length), "key long, first long, end long, repeats boolean, ask long"), "text-anchors")
     wanted = spark.sparkContext.broadcast(filter_of(met.where("ask is not null").select("ask")))
     partly = (source.mapInArrow(_stretches(length, blocks, wanted), "block long, key long, first long, stretch binary")

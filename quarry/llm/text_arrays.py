@@ -97,7 +97,7 @@ def shingle_sets(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.nd
     counts = np.diff(first)
     multipliers = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
     joined = np.zeros(len(words), np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(words))):
         joined[:len(words) - k] += mix(words[k:] + np.uint64(k)) * multipliers[k]
     joined = mix(joined)
     sets = []

@@ -162,3 +162,28 @@ def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, x) for x in range(101, 130)] + [(7, 7), (500, 500)]
     found = dict(connected_components(spark.createDataFrame(edges, "u long, v long")).collect())
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
+
+
+@pytest.mark.parametrize("texts", [["one"], ["one two"], ["one two", "ONE two"], ["a b c", None], ["a b c d"], ["a b c d e f"], ["w " * 900_000, "x y"]])
+def test_few_short_texts_are_joined(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    same = len(texts) == 2 and lower(texts[0]) == lower(texts[1])
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs).collect()}
+    assert found == {i: (0 if x is None else max(len(set(zip(*(x.split()[k:] for k in range(5))))), 1), 0 if same else i) for i, x in enumerate(texts)}
+
+
+def test_line_dedup_of_a_long_text_with_odd_columns(spark):
+    text = "\n".join(f"this is line number {i % 50_000:09d}" for i in range(100_000))
+    docs = spark.createDataFrame([(1, text, "a", 5, 6.0)], "doc_id long, text string, gone string, key int, row double")
+    row = without_repeated_lines(docs, edits=0).first()
+    assert (row.n_lines, row.n_removed, row.gone, row.key, row["row"]) == (100_000, 50_000, "a", 5, 6.0)
+    assert row.text == text[:len(text) // 2]
+
+
+def test_passage_in_very_many_texts(spark):
+    rng = random.Random(3)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(400))
+    docs = spark.createDataFrame([(i, f"{i * 7919} starts {passage} ends {i * 104729}") for i in range(3000)], "doc_id long, text string")
+    found = {r.doc_id: bytes(r.kept).decode() for r in without_repeats(docs).collect()}
+    assert all(passage not in x and x.startswith(str(i * 7919)[:1]) for i, x in found.items())
+    assert max(map(len, found.values())) < 30
