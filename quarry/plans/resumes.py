@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import resumes as rf
+from quarry.models import salaries
 from quarry.operators import cleaning, enrich, profiling
+from quarry.operators.ranking import stratified_split
 from quarry.session import stored, work_dir
 from quarry.sources.tables import SCHEMAS, read_table
 
@@ -258,3 +260,29 @@ def experience_median_fill_job(spark: SparkSession, root: str) -> DataFrame:
 def resume_numeric_describe_job(spark: SparkSession, root: str) -> DataFrame:
     """count, mean, deviation, min, quartiles and max of age, experience and rouble salary."""
     return profiling.describe_numeric(parsed_resumes(spark, root), ["age", "experience_months", "salary_rub"])
+
+
+def salary_holdout(cleaned: DataFrame, fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """Résumés with a salary, and ``split``: exactly ceil(``fraction`` N) are for validation, by seed and values alone."""
+    known = cleaned.where("salary_rub is not null")
+    keyed = known.withColumns({"_values": F.sha2(F.to_json(F.struct(*known.columns)), 256), "_all": F.lit(0)})
+    return stratified_split(keyed, ["_all"], "_values", fraction, seed).drop("_values", "_all")
+
+
+def predict_salaries(cleaned: DataFrame, model_dir: str) -> DataFrame:
+    """(salary_rub, predicted_rub) of held-out résumés, learned from the others.
+
+    The model is saved under ``model_dir``, with its mean absolute error and that of the held-out median in ``quality``."""
+    split = stored(salary_holdout(cleaned), "resumes-with-salary")
+    model = salaries.fit_salaries(split.where("split = 'train'").drop("split"))
+    model.write().overwrite().save(f"{model_dir}/pipeline")
+    found = stored(salaries.with_predicted_salary(model, split.where("split = 'validation'")).select("salary_rub", "predicted_rub"), "predicted-salaries")
+    median = found.agg(F.percentile("salary_rub", 0.5)).scalar()
+    found.agg(F.avg(F.abs(F.col("salary_rub") - F.col("predicted_rub"))).alias("mean_error"),
+              F.avg(F.abs(F.col("salary_rub") - median)).alias("mean_error_of_median")).write.mode("overwrite").parquet(f"{model_dir}/quality")
+    return found
+
+
+def resume_salary_model_job(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """The desired salary of held-out résumés, predicted from their other cleaned columns."""
+    return predict_salaries(clean_resumes(parsed_resumes(spark, root)), model_dir or work_dir(spark, "salary_model"))
