@@ -224,7 +224,7 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 20)
     """
     columns = [x for x in docs.columns if x not in ("n_lines", "n_removed")]
     # The other columns travel as one, so that none of their names can clash.
-    keyed = docs.select("text", F.struct(*columns).alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    keyed = docs.select("text", F.struct(*(x for x in columns if x != "text")).alias("row"), F.xxhash64("doc_id", "text").alias("key"))
     texts = keyed.select("row.doc_id", "text", "key").where("text is not null")
     lines = stored(texts.mapInArrow(_occurrences(shortest), texts.select("doc_id", "key").schema.add("number", "long").add("line", "long")), "lines")
     place = F.struct("doc_id", "key", "number")
