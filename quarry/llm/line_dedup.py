@@ -219,14 +219,14 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 20)
     replaced. Lines are equal when they are so to the character, and similar when links of up to ``edits``
     edits lead from one to the other (see ``similar_lines``). Of all equal and similar lines only the first
     stays, in the order of doc_id, a null one coming first, then of the lines. Lines under ``shortest``
-    characters are left alone. A null text stays null and has no lines. Rows that repeat doc_id and text
+    characters are only compared to the character, and empty ones are left alone. A null text stays null and has no lines. Rows that repeat doc_id and text
     count as one document and stay alike.
     """
     columns = [x for x in docs.columns if x not in ("n_lines", "n_removed")]
     # The other columns travel as one, so that none of their names can clash.
     keyed = docs.select("text", F.struct(*(x for x in columns if x != "text")).alias("row"), F.xxhash64("doc_id", "text").alias("key"))
     texts = keyed.select("row.doc_id", "text", "key").where("text is not null")
-    lines = stored(texts.mapInArrow(_occurrences(shortest), texts.select("doc_id", "key").schema.add("number", "long").add("line", "long")), "lines")
+    lines = stored(texts.mapInArrow(_occurrences(1), texts.select("doc_id", "key").schema.add("number", "long").add("line", "long")), "lines")
     place = F.struct("doc_id", "key", "number")
     firsts = lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     groups = similar_lines(docs, edits, shortest)

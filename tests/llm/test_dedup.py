@@ -140,7 +140,7 @@ def test_repeated_lines(spark):
     rows = [(1, f"{line}\nshort\n{other}", "s"), (2, f"short\n{changed}\nshort", "s"), (3, f"{moved}\nits own line of twenty characters", None), (4, None, "s"), (5, "", "s"), (6, line, "s")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_lines string")
     found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in without_repeated_lines(docs).collect()}
-    assert found == {1: (rows[0][1], 3, 0), 2: ("short\nshort", 3, 1), 3: ("its own line of twenty characters", 2, 1), 4: (None, 0, 0), 5: ("", 1, 0), 6: ("", 1, 1)}
+    assert found == {1: (rows[0][1], 3, 0), 2: ("", 3, 3), 3: ("its own line of twenty characters", 2, 1), 4: (None, 0, 0), 5: ("", 1, 0), 6: ("", 1, 1)}
 
 
 def test_short_lines_with_small_differences_are_repeated(spark):
