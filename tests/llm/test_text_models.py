@@ -14,6 +14,7 @@ from corpus_pipeline import known_language
 from quarry.llm import toxicity
 from quarry.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, decoded, encoded, read_ranks
 from quarry.llm.importance_sample import importance_sample
+from quarry.llm.labelled_sample import labelled_sample
 from quarry.llm.language_id import fit_languages, with_language
 from quarry.llm.nearest import nearest
 from quarry.llm.source_mix import mixed_sources
@@ -34,6 +35,18 @@ def test_tokens_equal_those_of_the_reference_library(spark):
     assert decoded(encoded(docs.limit(0))).count() == 0
 
 
+def test_labelled_sample_draws_the_smallest_hashes_of_each_label(spark):
+    docs = spark.range(20000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    label = F.when(F.col("doc_id") % 1000 == 0, "rare").when(F.col("doc_id") % 7 != 0, "common")
+    labelled = docs.select("doc_id", label.alias("label"))
+    got = {name: set() for name in ("rare", "common")}
+    for row in labelled_sample(docs, labelled.unionByName(labelled), 50).collect():
+        got[row.label].add(row.doc_id)
+    hashes = labelled.where("label = 'common'").select(F.xxhash64("doc_id").alias("draw"), "doc_id").collect()
+    assert got == {"rare": set(range(0, 20000, 1000)), "common": {x.doc_id for x in sorted(hashes)[:50]}}
+    assert labelled_sample(docs, labelled.limit(0), 50).count() == 0
+
+
 def brute_nearest(rows, asked, k):
     out = {}
     for q, query in asked:
