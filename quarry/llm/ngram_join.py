@@ -32,8 +32,8 @@ from quarry.session import stored
 
 PIECE = 4 << 20
 #: Text bytes whose n-grams make one column block, and the size of a row block.
-BLOCK_BYTES = 16 << 20
-BLOCK_ROWS, BLOCK_GRAMS = 2048, 1 << 21
+BLOCK_BYTES = 8 << 20
+BLOCK_ROWS, BLOCK_GRAMS = 2048, 1 << 20
 #: An n-gram in so many different texts of one piece is marked as common there, and only the mark
 #: goes to its column block. Common n-grams rank behind all others.
 COMMON = 16
