@@ -27,6 +27,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Parts of texts whose ids a task remembers, the longest that it remembers, and pairs of tokens that it
 #: has a verdict on. Together they take about 60 MB at most.
 KNOWN_PARTS, KNOWN_LENGTH, KNOWN_PAIRS = 1 << 18, 64, 1 << 17
+#: Characters of a text that are encoded at a time, so that the strings and numbers in between stay few.
+STRETCH = 1 << 16
 
 
 def read_ranks(lines: list[str]) -> dict[bytes, int]:
@@ -49,6 +51,7 @@ class Encoder:
         self.known: dict[str, bytes] = {}
         self.uneven = regex.compile(r" \s|\s |\0").search
         self.cuts_at_spaces = pattern == SPLIT_PATTERN
+        self.word_end = regex.compile(r"\S(?= )").search
 
     def merged(self, data: bytes, below: int, down_to: int = 1) -> list[bytes]:
         """The parts left after merging the pair of lowest rank again and again, while it is under ``below``."""
@@ -107,6 +110,18 @@ class Encoder:
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, as 32-bit integers.
 
+        A space after any other character than white space begins a piece, so long texts are cut there.
+        """
+        found, at = [], 0
+        while self.cuts_at_spaces and len(text) - at > STRETCH and (end := self.word_end(text, at + STRETCH)):
+            found.append(self.encode_stretch(text[at:end.end()]))
+            at = end.end()
+        found.append(self.encode_stretch(text[at:]))
+        return np.concatenate(found) if at else found[0]
+
+    def encode_stretch(self, text: str) -> np.ndarray:
+        """The ids of a text that is encoded at once.
+
         Where no space stands beside other white space, each space begins a piece. Such a text is cut before
         its spaces first, and only parts that aren't known yet are split by the pattern.
         """
@@ -122,6 +137,9 @@ class Encoder:
                     known[part] = ids[at]
         return np.frombuffer(b"".join(ids), np.int32)
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+
 
 def vocabulary(df: DataFrame, path: str | None) -> dict[bytes, int]:
     """The ranks in the file, which any store that Spark reads can hold; by default that in TOKENIZER_DIR."""
@@ -131,27 +149,35 @@ def vocabulary(df: DataFrame, path: str | None) -> dict[bytes, int]:
     return read_ranks([x.value for x in df.sparkSession.read.text(path).collect()])
 
 
-
-def encoded(docs: DataFrame, ranks_path: str | None = None, text: str = "text", ids: str = "ids") -> DataFrame:
+def encoded(docs: DataFrame, ranks_path: str | None = None, text: str = "text", ids: str = "ids", data: str | None = None) -> DataFrame:
     """The rows with a column ``ids`` (array of int) of the text's token ids; a null text has none.
 
-    Special tokens' strings are ordinary text. A column that is already named ``ids`` is replaced.
+    Special tokens' strings are ordinary text. With ``data``, a binary column of that name holds the bytes that the
+    ids stand for, decoded by the same Python worker, where ``decoded`` would need another one for each task.
+    Columns that are already named so are replaced.
     """
     # The vocabulary is a file of fixed size, about a megabyte, and goes to the executors once.
     shared = docs.sparkSession.sparkContext.broadcast({"ranks": vocabulary(docs, ranks_path)})
-    docs = docs.drop(ids)
+    added = [ids] if data is None else [ids, data]
+    docs = docs.drop(*added)
 
     def run(batches):
         # Kept beside the ranks, so that later tasks of the same worker process find it filled.
         encoder = shared.value.get("encoder") or Encoder(shared.value["ranks"])
         shared.value["encoder"] = encoder
         for batch in batches:
+            # What Arrow keeps of earlier batches would come on top of the encoder's tables.
+            pa.default_memory_pool().release_unused()
             for rows in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
                 found = [encoder.encode(x or "") for x in rows.column(text).to_pylist()]
                 offsets = np.r_[0, np.cumsum([len(x) for x in found])].astype(np.int32)
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.ListArray.from_arrays(offsets, np.concatenate(found))], names=[*rows.schema.names, ids])
+                columns = [*rows.columns, pa.ListArray.from_arrays(offsets, np.concatenate(found))]
+                if data is not None:
+                    columns.append(pa.array([encoder.decode(x) for x in found], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names=[*rows.schema.names, *added])
 
-    return docs.mapInArrow(run, _with(docs, ids, ArrayType(IntegerType())))
+    schema = _with(docs, ids, ArrayType(IntegerType()))
+    return docs.mapInArrow(run, schema if data is None else StructType([*schema.fields, StructField(data, BinaryType())]))
 
 
 def decoded(docs: DataFrame, ranks_path: str | None = None, ids: str = "ids", data: str = "decoded") -> DataFrame:

@@ -24,6 +24,7 @@ from quarry.llm.toxicity import fit_toxicity, with_toxicity
 def test_tokens_equal_those_of_the_reference_library(spark):
     rng = random.Random(4)
     texts = ["".join(rng.choice("abcdeéß 中\n\t'sAB12😀<|endoftext|>\x00\x1c\xa0") for _ in range(rng.randint(0, 200))) for _ in range(300)]
+    texts += ["".join(rng.choice("ab \n\x1c\x85\u3000é1,") for _ in range(200_000)), "no,spaces\n" * 10_000, "x  y " * 40_000]
     texts += [None, "", " ", "  a  b ", "a" * 3000, "ab" * 2000, "don't we'll", "<|endoftext|>"]
     docs = spark.createDataFrame([(i, x, "old") for i, x in enumerate(texts)], "doc_id long, text string, ids string")
     with open(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)) as file:
@@ -33,6 +34,9 @@ def test_tokens_equal_those_of_the_reference_library(spark):
         assert row.ids == known.encode_ordinary(text)
         assert bytes(row.decoded) == text.encode()
     assert decoded(encoded(docs.limit(0))).count() == 0
+    both = encoded(docs, data="text_bytes")
+    assert both.columns == ["doc_id", "text", "ids", "text_bytes"]
+    assert both.where("text_bytes <> encode(coalesce(text, ''), 'UTF-8')").count() == 0
 
 
 def test_labelled_sample_draws_the_smallest_hashes_of_each_label(spark):
