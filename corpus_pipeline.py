@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.byte_bpe import decoded, encoded
+from quarry.llm.byte_bpe import encoded
 from quarry.llm.language_id import UNKNOWN, fit_languages, with_language
 from quarry.llm.line_dedup import without_repeated_lines
 from quarry.llm.ngram_join import similar_documents
@@ -84,7 +84,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text. A null text has no ids; repeated rows stay."""
-    rows = decoded(encoded(docs.select("doc_id", "source", "lang", "text")))
+    rows = encoded(docs.select("doc_id", "source", "lang", "text"), data="decoded")
     return rows.select("doc_id", "source", "lang", F.size("ids").alias("n_tokens"), "ids",
                        (F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("round_trip"))
 
