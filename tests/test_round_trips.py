@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from quarry.models import boosting
 from quarry.models import conversion as model
 from quarry.models.boosting import BoostParams
 from quarry.plans import images, resumes, sessions, sessions_sql
@@ -74,6 +76,16 @@ def test_boosting_goes_on_while_validation_improves(spark):
     assert fitted.stages[-1].getNumTrees > 1 and auc[1] > auc[0]
 
 
+def test_trees_learn_from_evenly_dealt_rows(spark, monkeypatch):
+    """All rows lie in one of four parts at first, as after a join on few keys."""
+    rows = spark.range(0, 4000, 1, 4).where("id < 1000").select((F.col("id") % 2).cast("int").alias("target"), F.lit(1.0).alias("weight"), (F.col("id") % 5 == 0).alias("held"),
+                                                                array_to_vector(F.array(F.col("id") % 7 + 0.0, F.col("id") % 2 + 0.0)).alias("features"))
+    parts, fit = [], boosting.GBTClassifier.fit
+    monkeypatch.setattr(boosting.GBTClassifier, "fit", lambda self, df: parts.extend(df.rdd.mapPartitions(lambda x: [sum(1 for _ in x)]).collect()) or fit(self, df))
+    boosting.grow_trees(rows, "held", BoostParams(first_trees=2, max_iter=2, max_depth=2))
+    assert sum(parts) == 800 and max(parts) < 1.5 * 800 / len(parts) and len(parts) >= spark.sparkContext.defaultParallelism
+
+
 def test_epoch_summary(spark, tmp_path):
     rows = [(1, "garments", epoch, split, batch, 16, 1.0 / (epoch + 1), accuracy) for epoch, accuracy in ((0, 0.5), (1, 0.75), (2, 0.75))
             for split in ("train", "validation") for batch in (0, 1)]
