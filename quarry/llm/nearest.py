@@ -1,15 +1,16 @@
-"""Nearest vectors by inner product, found through one-bit codes.
+"""Nearest vectors by inner product, found through short codes.
 
-A random rotation spreads a vector evenly over its components, so that their signs alone, one bit
-each, tell its direction well. From a code and two numbers, the vector's length and how well the code
-fits it, follow an estimate of the inner product with a query and a bound of its error. Vectors whose
-upper bound doesn't reach the k-th best lower bound are out; the others are compared exactly.
+A random rotation spreads a vector evenly over its components, so that one byte for each of them tells the
+vector well. From a code and two numbers, the width of its steps and the length of what it leaves out, follow
+an estimate of the inner product with a query and a bound that its error can't pass. Vectors whose upper bound
+doesn't reach the k-th best lower bound are out; the few others are compared exactly.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +18,8 @@ from quarry.session import stored
 
 #: Vectors and queries that meet in one task, about.
 BLOCK_ROWS, BLOCK_QUERIES = 32_768, 2_048
-#: Standard deviations of the estimate that its error bound allows for.
-CERTAINTY = 3.0
+#: Steps from zero to the largest component of a code, and what rounding may add to an error, in lengths of the vector.
+STEPS, ROUNDING = 127, 1e-5
 
 
 def rotation(size: int) -> np.ndarray:
@@ -28,40 +29,43 @@ def rotation(size: int) -> np.ndarray:
 
 
 def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each vector's packed signs after rotation, its length, and the cosine between it and its code."""
+    """Each vector's code after rotation, the width of its steps, and the length of what the code leaves out.
+
+    Widths and lengths count the longest vector as 1."""
     length = np.linalg.norm(vectors, axis=1)
     turned = (vectors / length[:, None]).astype(np.float32) @ rotation(vectors.shape[1])
-    return np.packbits(turned > 0, axis=1), length, np.abs(turned).sum(1) / np.sqrt(vectors.shape[1])
+    step = np.abs(turned).max(1) / STEPS
+    codes = np.rint(turned / step[:, None]).astype(np.int8)
+    missed = np.linalg.norm(turned - codes * step[:, None], axis=1) + ROUNDING
+    share = (length / length.max()).astype(np.float32)
+    return codes, step * share, missed * share
 
 
-def estimate(codes: np.ndarray, length: np.ndarray, fit: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated inner products, one row for each query, and the bounds of their errors."""
-    size = queries.shape[1]
-    signs = np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1
-    products = (queries.astype(np.float32) @ rotation(size)) @ signs.T / np.sqrt(size)
-    error = CERTAINTY * np.sqrt(np.maximum(1 / fit**2 - 1, 0) / max(size - 1, 1)) * length
-    return products * (length / fit), np.linalg.norm(queries, axis=1)[:, None] * error + 1e-6
+def estimate(codes: np.ndarray, step: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Estimated inner products with the directions of the queries, one row for each query."""
+    asked = (queries / np.linalg.norm(queries, axis=1)[:, None]).astype(np.float32) @ rotation(queries.shape[1])
+    return asked @ codes.T.astype(np.float32) * step
 
 
 def _search(k: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         number, asks = table.column("vec_id").to_numpy(), table.column("asks").to_numpy(zero_copy_only=False)
-        vectors = np.concatenate([x.values.to_numpy(zero_copy_only=False) for x in table.column("vector")]).astype(np.float64).reshape(len(number), -1)
+        vectors = pc.list_flatten(table.column("vector")).to_numpy().astype(np.float64).reshape(len(number), -1)
         rows, row_ids, queries, query_ids = vectors[~asks], number[~asks], vectors[asks], number[asks]
         out: list[tuple[np.ndarray, ...]] = []
         if len(rows) and len(queries):
-            coded = encode(rows)
+            codes, step, error = encode(rows)
+            # A query's own rows may be among the best by the codes, so as many more are let through.
+            place = max(len(rows) - k - np.unique(row_ids, return_counts=True)[1].max(), 0)
             for i in range(0, len(queries), 128):
                 some = queries[i:i + 128]
-                near, error = estimate(*coded, some)
-                own = query_ids[i:i + 128, None] == row_ids
-                lower = np.where(own, -np.inf, near - error)
-                place = max(lower.shape[1] - k, 0)
-                reach = np.partition(lower, place, axis=1)[:, place]
-                open_ = (near + error >= reach[:, None]) & ~own
+                near = estimate(codes, step, some)
+                reach = np.partition(near - error, place, axis=1)[:, place]
+                open_ = near + error >= reach[:, None]
                 for j, query in enumerate(some):
                     at = np.flatnonzero(open_[j])
+                    at = at[row_ids[at] != query_ids[i + j]]
                     # Summed row by row, so that equal vectors get the same score to the last bit.
                     score = (rows[at] * query).sum(1)
                     best = np.lexsort((row_ids[at], -score))[:k]

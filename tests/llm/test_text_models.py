@@ -16,7 +16,7 @@ from quarry.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, decoded, encoded, read
 from quarry.llm.importance_sample import importance_sample
 from quarry.llm.labelled_sample import labelled_sample
 from quarry.llm.language_id import fit_languages, with_language
-from quarry.llm.nearest import nearest
+from quarry.llm.nearest import encode, estimate, nearest
 from quarry.llm.source_mix import mixed_sources
 from quarry.llm.toxicity import fit_toxicity, with_toxicity
 
@@ -76,6 +76,18 @@ def test_nearest_vectors(spark):
     assert nearest(vectors.limit(0), vectors).count() == 0
 
 
+def test_codes_leave_few_vectors_to_compare():
+    rng = np.random.default_rng(8)
+    vectors = rng.standard_normal((5000, 64)) * rng.uniform(0.5, 2, (5000, 1))
+    queries = rng.standard_normal((40, 64))
+    codes, step, error = encode(vectors)
+    near = estimate(codes, step, queries)
+    exact = queries @ vectors.T / np.linalg.norm(queries, axis=1)[:, None] / np.linalg.norm(vectors, axis=1).max()
+    assert (np.abs(near - exact) <= error).all()
+    reach = np.sort(near - error, axis=1)[:, -20]
+    assert (near + error >= reach[:, None]).sum(1).max() < 100
+
+
 def language_texts():
     rng = random.Random(6)
     syllables = {"en": "the ing tion and wh er ly", "fr": "eau ou é aux tre ment è", "de": "sch ei ung ß ein der ü"}
