@@ -3,6 +3,7 @@
 A text is split by a pattern, and each piece is encoded by itself. Instead of merging pairs step by
 step, the encoder walks through a piece from left to right. It takes the longest vocabulary entry
 that starts at the current byte and may follow the token before it, and steps back when none may.
+The shorter entries at a byte are the beginnings of the longest one, so each entry knows the next shorter one.
 Two tokens may stand side by side when merging their joined bytes gives just these two, that is, when
 no merge across the border comes before the merges that complete them; every such verdict is kept.
 Each place in a piece is reached in one valid way only, so no entry is tried twice
@@ -13,20 +14,22 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Parts of texts whose ids a task remembers, the longest that it remembers, and pairs of tokens that it
-#: has a verdict on. Together they take about 60 MB at most.
-KNOWN_PARTS, KNOWN_LENGTH, KNOWN_PAIRS = 1 << 18, 64, 1 << 17
+#: Parts of texts whose ids a task remembers, twice at most, the longest that it remembers, and pairs of tokens
+#: that it has a verdict on. Together they take about 60 MB at most.
+KNOWN_PARTS, KNOWN_LENGTH, KNOWN_PAIRS = 1 << 17, 64, 1 << 17
 #: Characters of a text that are encoded at a time, so that the strings and numbers in between stay few.
 STRETCH = 1 << 16
 
@@ -46,10 +49,13 @@ class Encoder:
         for token, i in ranks.items():
             self.entries.add_word(token.decode("latin-1"), (i, len(token)))
         self.entries.make_automaton()
+        self.shorter = {i: self.longest_entry(token, 0, len(token) - 1) for token, i in ranks.items()}
         self.may_follow = lru_cache(KNOWN_PAIRS)(self._may_follow)
         self.edges: tuple[dict, dict] = ({}, {})
         self.known: dict[str, bytes] = {}
-        self.uneven = regex.compile(r" \s|\s |\0").search
+        self.known_before: dict[str, bytes] = {}
+        white = regex.findall(r"\s", "".join(map(chr, range(0x3001))))
+        self.uneven = ["\0", *(" " + x for x in white), *(x + " " for x in white)]
         self.cuts_at_spaces = pattern == SPLIT_PATTERN
         self.word_end = regex.compile(r"\S(?= )").search
 
@@ -87,25 +93,38 @@ class Encoder:
     def encode_piece(self, data: bytes) -> list[int]:
         if (whole := self.ranks.get(data)) is not None:
             return [whole]
-        text, may_follow = data.decode("latin-1"), self.may_follow
-        longest = [entry[0] for _, entry in self.entries.iter_long(text)]
-        if all(map(may_follow, longest, longest[1:])):
-            return longest
-        untried: list[list[tuple[int, int]]] = [[] for _ in data]
-        for end, entry in self.entries.iter(text):
-            untried[end + 1 - entry[1]].append(entry)
-        taken: list[tuple[int, int]] = []
-        at = 0
-        while at < len(data):
-            while untried[at]:
-                entry = untried[at].pop()
-                if not taken or may_follow(taken[-1][0], entry[0]):
-                    taken.append(entry)
-                    at += entry[1]
-                    break
+        may_follow = self.may_follow
+        taken = [entry[0] for _, entry in self.entries.iter_long(data.decode("latin-1"))]
+        for i, pair in enumerate(zip(taken, taken[1:]), 1):
+            if not may_follow(*pair):
+                break
+        else:
+            return taken
+        tokens, shorter, entry = self.tokens, self.shorter, taken[i]
+        del taken[i:]
+        at = sum(len(tokens[x]) for x in taken)
+        while True:
+            while entry is not None and taken and not may_follow(taken[-1], entry):
+                entry = shorter[entry]
+            if entry is None:
+                last = taken.pop()
+                at -= len(tokens[last])
+                entry = shorter[last]
             else:
-                at -= taken.pop()[1]
-        return [x[0] for x in taken]
+                taken.append(entry)
+                at += len(tokens[entry])
+                if at == len(data):
+                    return taken
+                entry = self.longest_entry(data, at, len(data))
+
+    def longest_entry(self, data: bytes, start: int, end: int) -> int | None:
+        """The longest vocabulary entry that begins at ``start`` and ends by ``end``."""
+        end = start + self.entries.longest_prefix(data[start:end].decode("latin-1"))
+        while end > start:
+            if (found := self.ranks.get(data[start:end])) is not None:
+                return found
+            end -= 1
+        return None
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, as 32-bit integers.
@@ -125,18 +144,26 @@ class Encoder:
         Where no space stands beside other white space, each space begins a piece. Such a text is cut before
         its spaces first, and only parts that aren't known yet are split by the pattern.
         """
-        parts = text.replace(" ", "\0 ").split("\0") if self.cuts_at_spaces and not self.uneven(text) else [text]
-        known = self.known
-        ids = list(map(known.get, parts))
+        even = self.cuts_at_spaces and not any(x in text for x in self.uneven)
+        parts = text.replace(" ", "\0 ").split("\0") if even else [text]
+        ids = list(map(self.known.get, parts))
         for at, part in enumerate(parts):
             if ids[at] is None:
-                ids[at] = np.array([i for piece in self.split(part) for i in self.encode_piece(piece.encode())], np.int32).tobytes()
+                ids[at] = self.remembered(part)
+                if ids[at] is None:
+                    # A word of letters only, with or without its space, is one piece of the pattern.
+                    pieces = [part] if even and part.removeprefix(" ").isalpha() else self.split(part)
+                    ids[at] = b"".join([even and self.remembered(x) or array("i", self.encode_piece(x.encode())).tobytes() for x in pieces])
                 if len(part) <= KNOWN_LENGTH:
-                    if len(known) >= KNOWN_PARTS:
-                        known.clear()
-                    known[part] = ids[at]
+                    if len(self.known) >= KNOWN_PARTS:
+                        # Parts that are still in use come back from there one by one.
+                        self.known_before, self.known = self.known, {}
+                    self.known[part] = ids[at]
         return np.frombuffer(b"".join(ids), np.int32)
 
+    def remembered(self, part: str) -> bytes | None:
+        return self.known.get(part) or self.known_before.get(part)
+
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
@@ -190,12 +217,13 @@ def decoded(docs: DataFrame, ranks_path: str | None = None, ids: str = "ids", da
     docs = docs.drop(data)
 
     def run(batches):
-        token = shared.value.__getitem__
+        tokens = pa.array(shared.value, pa.binary())
         for batch in batches:
             for rows in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
                 lists = rows.column(ids)
-                found = [b"".join(map(token, x.values.to_numpy(zero_copy_only=False).tolist())) if x.is_valid else b"" for x in lists]
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(found, pa.binary())], names=[*rows.schema.names, data])
+                offsets = np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0))].astype(np.int32)
+                found = pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(lists.flatten())), b"")
+                yield pa.RecordBatch.from_arrays([*rows.columns, found], names=[*rows.schema.names, data])
 
     return docs.mapInArrow(run, _with(docs, data, BinaryType()))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language
 from quarry.llm import toxicity
-from quarry.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, decoded, encoded, read_ranks
+from quarry.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, Encoder, decoded, encoded, read_ranks
 from quarry.llm.importance_sample import importance_sample
 from quarry.llm.labelled_sample import labelled_sample
 from quarry.llm.language_id import fit_languages, with_language
@@ -88,6 +88,18 @@ def test_codes_leave_few_vectors_to_compare():
     assert (near + error >= reach[:, None]).sum(1).max() < 100
 
 
+def test_each_entry_knows_the_next_shorter_one():
+    tokens = [bytes([i]) for i in range(256)] + [b"in", b"th", b"the", b"ther", b"ing", b" th", b"thing"]
+    encoder = Encoder({token: i for i, token in enumerate(tokens)})
+    for i, token in enumerate(tokens):
+        shorter = encoder.shorter[i]
+        assert (b"" if shorter is None else tokens[shorter]) == max((x for x in tokens if x != token and token.startswith(x)), key=len, default=b"")
+    rng = random.Random(4)
+    for _ in range(2000):
+        piece = "".join(rng.choices("thingre", k=rng.randrange(1, 12))).encode()
+        assert [tokens[x] for x in encoder.encode_piece(piece)] == encoder.merged(piece, len(tokens))
+
+
 def language_texts():
     rng = random.Random(6)
     syllables = {"en": "the ing tion and wh er ly", "fr": "eau ou é aux tre ment è", "de": "sch ei ung ß ein der ü"}
