@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.byte_bpe import encoded
+from quarry.llm.hash_filter import with_may_contain
 from quarry.llm.language_id import UNKNOWN, fit_languages, with_language
 from quarry.llm.line_dedup import without_repeated_lines
 from quarry.llm.ngram_join import similar_documents
@@ -63,11 +64,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     ids = stored(keyed.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")), "document-keys")
     place = F.struct("doc_id", "key")
     first = groups.distinct().join(ids, "key").groupBy("component_id").agg(F.min(place).alias("first"))
-    stays = stored(first.select(F.col("first.key").alias("key")).join(ids.select("key", "rows"), "key"), "staying-documents")
-    kept = keyed.join(stays, "key")
-    # Repeated rows alone are brought together, so that other texts need no further shuffle.
-    repeated = kept.where("rows > 1").groupBy("key").agg(F.first("text").alias("text"), F.first("row").alias("row"))
-    return kept.where("rows = 1").select(*_columns(docs)).unionByName(repeated.select(*_columns(docs)))
+    stays = first.select(F.col("first.key").alias("key"), F.lit(True).alias("stays"))
+    # Texts that stay as they are, mostly nearly all, aren't shuffled: only those that go or repeat are looked up.
+    changed = stored(ids.join(stays, "key", "left").where("stays is null or rows > 1").select("key", "stays", "rows"), "changed-documents")
+    rows = with_may_contain(keyed, changed.select("key"), "key", "looked_up")
+    looked_up = rows.where("looked_up").join(changed, "key", "left")
+    repeated = looked_up.where("stays").groupBy("key").agg(F.first("text").alias("text"), F.first("row").alias("row"))
+    parts = [x.select(*_columns(docs)) for x in (rows.where("not looked_up"), looked_up.where("rows is null"), repeated)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.text_arrays import mix
+from quarry.session import stored
 
 #: Bits of the filter, 8 MB.
 BITS = 1 << 26
@@ -37,6 +38,18 @@ def filter_of(hashes: DataFrame) -> np.ndarray:
     return words
 
 
+def with_may_contain(rows: DataFrame, hashes: DataFrame, key: str, found: str) -> DataFrame:
+    """Adds ``found``: whether ``hashes`` may hold the row's ``key``. Both have hashes (long) in that column.
+
+    The rows stay where they are. What reaches them is the filter, as a table of at most its fixed size.
+    """
+    word, bit = F.shiftright(key, 6).bitwiseAND(F.lit(BITS // 64 - 1)), F.col(key).bitwiseAND(F.lit(63)).cast("int")
+    powers = F.array(*(F.shiftleft(F.lit(1).cast("long"), i) for i in range(64)))
+    words = stored(hashes.groupBy(word.alias("_word")).agg(F.bit_or(F.get(powers, bit)).alias("_bits")), "hash-filter")
+    return (rows.join(F.broadcast(words), word == F.col("_word"), "left")
+            .withColumn(found, F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))).drop("_word", "_bits"))
+
+
 def may_contain(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     word, bit = _places(hashes)
     return (words[word] >> bit) & np.uint64(1) == 1

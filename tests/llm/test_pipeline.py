@@ -55,6 +55,18 @@ def test_near_copies_leave_one_row(spark, docs):
     assert ids(found) == sorted([-1, *(i for i in range(12) if i != 3), 5, 22, 23, 24, 25])
 
 
+def test_texts_without_copies_are_not_moved(spark):
+    """They come in the order of the input, also when the tables that decide are too large to be sent to every task."""
+    docs = spark.range(0, 300, 1, 4).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *(F.hex(F.xxhash64("id", F.lit(i))) for i in range(8))).alias("text"))
+    copy = docs.where("doc_id = 7").select((F.col("doc_id") + 1000).alias("doc_id"), "text")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = [r.doc_id for r in one_of_each_group(spark, docs.unionByName(copy), "").collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found == list(range(300))
+
 def test_lines_are_cut_and_counted(spark):
     line = "a line of more than twenty characters"
     docs = spark.createDataFrame([(1, line, None, None, 1), (2, f"{line}\nand the rest", None, None, 1), (3, line, None, None, 1), (4, None, None, None, None)], ODD)
