@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.models import boosting
 from quarry.models import conversion as model
 from quarry.models.boosting import BoostParams
-from quarry.plans import images, resumes, sessions, sessions_sql
+from quarry.plans import conversion, images, resumes, sessions, sessions_sql
 from quarry.sources.csv import read_csv, read_csv_typed, write_csv
 from quarry.streaming.tables import VersionedTable
 from tests.compare import assert_same_rows
@@ -76,6 +76,16 @@ def test_boosting_goes_on_while_validation_improves(spark):
     assert fitted.stages[-1].getNumTrees > 1 and auc[1] > auc[0]
 
 
+def test_models_are_compared_row_by_row(spark):
+    """Each row passes through both models, so that no join brings their predictions together."""
+    rows = spark.range(400).select(*(F.pmod(F.xxhash64("id", F.lit(c)), F.lit(9)).cast("int").alias(c) for c in model.NUMERIC), *(F.lit("a").alias(c) for c in model.CATEGORICAL),
+                                   (F.col("id") % 2).cast("int").alias("target"), (F.col("id") % 5 == 0).alias("held"))
+    one, other = (conversion.cm.TrainedModel(model.fit_classifier(rows, "held", BoostParams(max_iter=1, max_depth=depth)), None, None) for depth in (1, 3))
+    assert tuple(conversion.compare_models(rows, one, one).first()) == (400, 0)
+    found = conversion.compare_models(rows, one, other)
+    assert found.first().rows_compared == 400 and found.first().rows_differing > 0
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
 def test_trees_learn_from_evenly_dealt_rows(spark, monkeypatch):
     """All rows lie in one of four parts at first, as after a join on few keys."""
     rows = spark.range(0, 4000, 1, 4).where("id < 1000").select((F.col("id") % 2).cast("int").alias("target"), F.lit(1.0).alias("weight"), (F.col("id") % 5 == 0).alias("held"),
